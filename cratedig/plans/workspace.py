@@ -1,0 +1,39 @@
+"""Where jobs write: a fresh folder under the cluster's shared checkpoint directory.
+
+The location comes from the session (`spark.checkpoint.dir`, or the
+SparkContext's checkpoint directory). Each run takes a new, uniquely named
+sub-folder, so reruns never overwrite or delete earlier output.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint directory named by the session.
+
+    On a local master with none configured, a private temporary folder is set
+    as the checkpoint directory; a cluster job without one is refused, since a
+    machine-local folder is not visible to other executors.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="cratedig-")
+        spark.sparkContext.setCheckpointDir(path)
+        return path
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of `job` under the shared directory."""
+    path = f"{shared_dir(spark)}/cratedig/{job}/{uuid.uuid4().hex}"
+    if "://" not in path or path.startswith("file:"):
+        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    return path
