@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratedig.operators.normalize import CATALOG_SQL
 from cratedig.schema import CATALOG_TABLES, REFERENCES, Reference
 
 
@@ -134,3 +135,67 @@ def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
             part = part.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "n")
             out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect) stating the check results over the feeds.
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, '{col}' AS column_name, count(*) AS n_rows, "
+    f"count(*) - count({col}) AS n_null FROM {feed}"
+    for feed, cols in REQUIRED_FEED_COLUMNS.items()
+    for col in cols
+)
+
+CHECK_PRIMARY_KEY_SQL = CATALOG_SQL + """
+, variants AS (
+    SELECT 'bands' AS table_name, n FROM (
+        SELECT band_name, count(*) AS n FROM (SELECT DISTINCT band_name, band_url FROM disc_feed)
+        GROUP BY band_name)
+    UNION ALL
+    SELECT 'albums', n FROM (
+        SELECT title, release_year, count(*) AS n FROM (
+            SELECT DISTINCT title, release_year, cover_url, band_name FROM disc)
+        GROUP BY title, release_year)
+    UNION ALL
+    SELECT 'tracks', n FROM (
+        SELECT track_title, title, release_year, count(*) AS n FROM (
+            SELECT DISTINCT track_title, title, release_year, duration_s FROM track_pairs)
+        GROUP BY track_title, title, release_year)
+    UNION ALL
+    SELECT 'users', n FROM (
+        SELECT username, count(*) AS n FROM (
+            SELECT DISTINCT username, full_name, email, password FROM member_feed)
+        GROUP BY username)
+    UNION ALL
+    SELECT 'owns', n FROM (
+        SELECT username, title, release_year, format, edition_year, country, count(*) AS n FROM (
+            SELECT DISTINCT * FROM owned_rows)
+        GROUP BY username, title, release_year, format, edition_year, country)
+), names(table_name) AS (VALUES ('bands'), ('albums'), ('tracks'), ('users'), ('owns'))
+SELECT t.table_name, count(v.n) AS n_conflicting_keys, CAST(coalesce(sum(v.n), 0) AS BIGINT) AS n_variants
+FROM names t LEFT JOIN variants v ON t.table_name = v.table_name AND v.n > 1
+GROUP BY t.table_name
+"""
+
+CHECK_FOREIGN_KEY_SQL = CATALOG_SQL + """
+SELECT 'albums' AS child_table, 'bands' AS parent_table, count(*) AS n_orphans FROM albums c
+WHERE NOT EXISTS (SELECT 1 FROM bands p WHERE p.band_name = c.band_name)
+UNION ALL
+SELECT 'tracks', 'albums', count(*) FROM tracks c
+WHERE NOT EXISTS (SELECT 1 FROM albums p WHERE p.title = c.title AND p.release_year = c.release_year)
+UNION ALL
+SELECT 'editions', 'albums', count(*) FROM editions c
+WHERE NOT EXISTS (SELECT 1 FROM albums p WHERE p.title = c.title AND p.release_year = c.release_year)
+UNION ALL
+SELECT 'owns', 'users', count(*) FROM owns c
+WHERE NOT EXISTS (SELECT 1 FROM users p WHERE p.username = c.username)
+UNION ALL
+SELECT 'owns', 'editions', count(*) FROM owns c
+WHERE NOT EXISTS (SELECT 1 FROM editions p WHERE p.title = c.title AND p.release_year = c.release_year
+                  AND p.format = c.format AND p.edition_year = c.edition_year AND p.country = c.country)
+UNION ALL
+SELECT 'wants', 'users', count(*) FROM wants c
+WHERE NOT EXISTS (SELECT 1 FROM users p WHERE p.username = c.username)
+UNION ALL
+SELECT 'wants', 'albums', count(*) FROM wants c
+WHERE NOT EXISTS (SELECT 1 FROM albums p WHERE p.title = c.title AND p.release_year = c.release_year)
+"""

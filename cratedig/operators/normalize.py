@@ -120,3 +120,90 @@ def build_wants(wish_feed: DataFrame, member_feed: DataFrame) -> DataFrame:
         .select("title", typed_year("release_year"), "username")
         .distinct()
     )
+
+
+# Reference SQL (DuckDB dialect, over the feeds registered as views) stating
+# each catalog table. Report SQL elsewhere starts with CATALOG_SQL and reads
+# these tables by name.
+CATALOG_SQL = r"""
+WITH
+disc AS (
+    SELECT album_id, title, CAST(release_year AS INTEGER) AS release_year,
+           band_name, band_url, genres, cover_url
+    FROM disc_feed
+),
+bands AS (
+    SELECT band_name,
+           CASE WHEN count(band_url) < count(*) THEN NULL ELSE min(band_url) END AS band_url
+    FROM disc_feed GROUP BY band_name
+),
+albums AS (
+    SELECT title, release_year, cover_url, band_name FROM (
+        SELECT title, release_year, cover_url, band_name,
+               row_number() OVER (PARTITION BY title, release_year
+                                  ORDER BY cover_url ASC NULLS FIRST, band_name ASC) AS rn
+        FROM disc) WHERE rn = 1
+),
+album_genres AS (
+    SELECT DISTINCT title, release_year,
+           unnest(string_split(regexp_replace(genres, '[\[\]&/'']', '', 'g'), ',')) AS genre
+    FROM disc WHERE genres IS NOT NULL
+),
+album_genres_trimmed AS (
+    SELECT DISTINCT title, release_year, genre FROM (
+        SELECT title, release_year,
+               trim(unnest(string_split(regexp_replace(genres, '[\[\]&/'']', '', 'g'), ',')), ' ') AS genre
+        FROM disc WHERE genres IS NOT NULL) WHERE genre <> ''
+),
+track_pairs AS (
+    SELECT t.track_title, d.title, d.release_year,
+           60 * CAST(split_part(t.duration, ':', 1) AS BIGINT)
+              + CAST(split_part(t.duration, ':', 2) AS BIGINT) AS duration_s
+    FROM track_feed t JOIN disc d ON t.album_id = d.album_id
+    WHERE t.track_title IS NOT NULL AND t.track_title <> '' AND t.duration IS NOT NULL
+),
+tracks AS (
+    SELECT track_title, title, release_year, min(duration_s) AS duration_s
+    FROM track_pairs GROUP BY track_title, title, release_year
+),
+editions AS (
+    SELECT DISTINCT d.title, d.release_year, e.format,
+           CAST(e.edition_year AS INTEGER) AS edition_year, e.country
+    FROM edition_feed e JOIN disc d ON e.album_id = d.album_id
+),
+users AS (
+    SELECT username, full_name, email, password FROM (
+        SELECT username, full_name, email, password,
+               row_number() OVER (PARTITION BY username ORDER BY full_name, email, password) AS rn
+        FROM member_feed) WHERE rn = 1
+),
+owned_rows AS (
+    SELECT o.username, o.title, CAST(o.release_year AS INTEGER) AS release_year, o.format,
+           CAST(o.edition_year AS INTEGER) AS edition_year, o.country, o.grade
+    FROM owned_feed o
+    WHERE EXISTS (SELECT 1 FROM member_feed m WHERE m.username = o.username)
+),
+owns AS (
+    SELECT username, title, release_year, format, edition_year, country,
+           CASE WHEN count(grade) < count(*) THEN NULL ELSE min(grade) END AS grade
+    FROM owned_rows
+    GROUP BY username, title, release_year, format, edition_year, country
+),
+wants AS (
+    SELECT DISTINCT w.title, CAST(w.release_year AS INTEGER) AS release_year, w.username
+    FROM wish_feed w
+    WHERE EXISTS (SELECT 1 FROM member_feed m WHERE m.username = w.username)
+)
+"""
+
+BUILD_BANDS_SQL = CATALOG_SQL + "SELECT band_name, band_url FROM bands"
+BUILD_ALBUMS_SQL = CATALOG_SQL + "SELECT title, release_year, cover_url, band_name FROM albums"
+BUILD_ALBUM_GENRES_SQL = CATALOG_SQL + "SELECT title, release_year, genre FROM album_genres"
+BUILD_ALBUM_GENRES_TRIMMED_SQL = CATALOG_SQL + "SELECT title, release_year, genre FROM album_genres_trimmed"
+BUILD_TRACKS_SQL = CATALOG_SQL + "SELECT track_title, title, release_year, duration_s FROM tracks"
+BUILD_EDITIONS_SQL = CATALOG_SQL + "SELECT title, release_year, format, edition_year, country FROM editions"
+BUILD_USERS_SQL = CATALOG_SQL + "SELECT username, full_name, email, password FROM users"
+BUILD_OWNS_SQL = CATALOG_SQL + (
+    "SELECT username, title, release_year, format, edition_year, country, grade FROM owns"
+)
+BUILD_WANTS_SQL = CATALOG_SQL + "SELECT title, release_year, username FROM wants"
