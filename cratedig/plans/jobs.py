@@ -10,13 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratedig.operators import accounts as AC
 from cratedig.operators import analytics as A
+from cratedig.operators import audit as U
 from cratedig.operators import feed_quality as Q
 from cratedig.operators import integrity as C
 from cratedig.operators import normalize as N
 from cratedig.operators import reports as R
-from cratedig.plans.catalog import Catalog, Feeds, catalog_from_dir
+from cratedig.operators import uploads as UP
+from cratedig.plans import load as L
+from cratedig.plans import script as P
+from cratedig.plans.catalog import Feeds, catalog_from_dir
+from cratedig.plans.workspace import new_run_dir
 from cratedig.schema import EDITION_KEY, INPUT_SCHEMAS, Reference
+from cratedig.sources import snapshot as S
 from cratedig.sources.feeds import read_table
 
 # Standard report parameters.
@@ -226,3 +233,111 @@ def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
     counts, _ = C.check_foreign_key(catalog_from_dir(spark, base))
     return counts
+
+
+# Jobs that write ------------------------------------------------------------
+
+def orphan_feed_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantine owned and wished rows of unknown members, then summarise the quarantine.
+
+    The dropped rows are written unchanged to <run>/quarantine/<feed>; the
+    summary is computed from the written tables.
+    """
+    run = new_run_dir(spark, "orphan_feed_rows")
+    members = read_table(spark, base, "member_feed")
+    for feed in ("owned_feed", "wish_feed"):
+        Q.orphan_rows(read_table(spark, base, feed), members).write.parquet(f"{run}/quarantine/{feed}")
+    kept = {f: spark.read.parquet(f"{run}/quarantine/{f}") for f in ("owned_feed", "wish_feed")}
+    parts = [
+        df.groupBy("username").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(f).alias("feed"), "username", "n_rows")
+        for f, df in kept.items()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def load_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Load the six feeds into a new published catalog snapshot; one row per table with its row count."""
+    result = L.load_catalog(spark, Feeds.from_dir(spark, base), new_run_dir(spark, "catalog"))
+    return result.as_frame(spark)
+
+
+def run_catalog_script(spark: SparkSession, base: str) -> DataFrame:
+    """Load the catalog, then the twelve standard reports; one row per report with its row count."""
+    _, reports = P.run_catalog_script(spark, Feeds.from_dir(spark, base), new_run_dir(spark, "catalog"))
+    return P.report_row_counts(reports)
+
+
+def _append_to_empty_log(spark: SparkSession, base: str) -> str:
+    """Append the change records to a new, empty audit log; returns the log path."""
+    run = new_run_dir(spark, "audit")
+    rows, quarantined = U.append_audit(None, read_table(spark, base, "audit_changes"))
+    quarantined.write.parquet(f"{run}/audit_quarantine")
+    rows.write.mode("append").parquet(f"{run}/audit_log")
+    return f"{run}/audit_log"
+
+
+def append_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Valid change records appended to an empty audit log, numbered in time order."""
+    return spark.read.parquet(_append_to_empty_log(spark, base))
+
+
+def audit_report(spark: SparkSession, base: str) -> DataFrame:
+    """The audit log built from the change records, with date and time of day apart."""
+    return U.audit_report(spark.read.parquet(_append_to_empty_log(spark, base)))
+
+
+def parse_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Data lines of well-formed uploads, split into fields; rejected uploads go to <run>/rejected_uploads."""
+    run = new_run_dir(spark, "parse_uploads")
+    accepted, rejected = UP.parse_uploads(read_table(spark, base, "upload_lines"))
+    rejected.write.parquet(f"{run}/rejected_uploads")
+    return accepted
+
+
+def merge_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Owns after upserting every accepted upload; rejected uploads go to <run>/rejected_uploads."""
+    run = new_run_dir(spark, "merge_uploads")
+    cat = catalog_from_dir(spark, base)
+    merged, rejected = UP.merge_uploads(cat.owns, cat.users, cat.editions, read_table(spark, base, "upload_lines"))
+    rejected.write.parquet(f"{run}/rejected_uploads")
+    merged.write.parquet(f"{run}/owns")
+    return spark.read.parquet(f"{run}/owns")
+
+
+def delete_restrict(spark: SparkSession, base: str) -> DataFrame:
+    """Close the requested accounts unless one still owns or wants something.
+
+    Returns the batch report. If no account is blocked, users without the
+    closed accounts are published as a new snapshot under <run>; otherwise
+    nothing is written.
+    """
+    run = new_run_dir(spark, "delete_restrict")
+    cat = catalog_from_dir(spark, base)
+    report, remaining = AC.delete_restrict(cat.users, cat.owns, cat.wants, read_table(spark, base, "account_requests"))
+    report.write.parquet(f"{run}/batch")
+    report = spark.read.parquet(f"{run}/batch")
+    if report.where(F.col("blocked")).limit(1).count() == 0:
+        path = S.new_snapshot_path(f"{run}/users")
+        S.write_tables({"users": remaining}, path)
+        S.publish(spark, path, {"tables": ["users"]})
+    return report
+
+
+def update_cascade(spark: SparkSession, base: str) -> DataFrame:
+    """Rename accounts on request and carry the names into owns and wants, all at once.
+
+    users, owns and wants are published together as one snapshot under <run>;
+    a username collision refuses the batch and writes nothing.
+    """
+    run = new_run_dir(spark, "update_cascade")
+    cat = catalog_from_dir(spark, base)
+    report, users, owns, wants, collisions = AC.update_cascade(
+        cat.users, cat.owns, cat.wants, read_table(spark, base, "account_requests")
+    )
+    clash = collisions.limit(1).collect()
+    if clash:
+        raise AC.BatchRefused(f"renames would give two users one username: {clash[0].username}")
+    path = S.new_snapshot_path(f"{run}/catalog")
+    S.write_tables({"users": users, "owns": owns, "wants": wants}, path)
+    S.publish(spark, path, {"tables": ["users", "owns", "wants"]})
+    return report
