@@ -67,12 +67,13 @@ def audit_report(log: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect, over audit_changes) for the log and its report.
-AUDIT_VALID_SQL = """
-SELECT table_name, operation, actor, ts FROM audit_changes
-WHERE table_name IS NOT NULL AND operation IS NOT NULL AND actor IS NOT NULL AND ts IS NOT NULL
-  AND length(table_name) <= 100 AND length(operation) <= 100 AND length(actor) <= 100
+AUDIT_VALID_CONDITION = """
+table_name IS NOT NULL AND operation IS NOT NULL AND actor IS NOT NULL AND ts IS NOT NULL
+AND length(table_name) <= 100 AND length(operation) <= 100 AND length(actor) <= 100
 """
 
+AUDIT_VALID_SQL = f"SELECT table_name, operation, actor, ts FROM audit_changes WHERE {AUDIT_VALID_CONDITION}"
+
 APPEND_AUDIT_SQL = f"""
 SELECT row_number() OVER (ORDER BY ts, table_name, operation, actor) AS id,
        table_name, operation, actor, ts

@@ -25,6 +25,10 @@ from cratedig.plans.workspace import new_run_dir
 from cratedig.schema import EDITION_KEY, INPUT_SCHEMAS, Reference
 from cratedig.sources import snapshot as S
 from cratedig.sources.feeds import read_table
+from cratedig.streaming import audit as SA
+from cratedig.streaming import owns as SO
+from cratedig.streaming import uploads as SU
+from cratedig.streaming.sources import stream_table
 
 # Standard report parameters.
 OWNER = "Amparo Villalba Roca"
@@ -341,3 +345,47 @@ def update_cascade(spark: SparkSession, base: str) -> DataFrame:
     S.write_tables({"users": users, "owns": owns, "wants": wants}, path)
     S.publish(spark, path, {"tables": ["users", "owns", "wants"]})
     return report
+
+
+# Streams -----------------------------------------------------------------------
+
+def _run_stream(start, spark: SparkSession, job: str):
+    run = new_run_dir(spark, job)
+    query = start(f"{run}/sink", f"{run}/checkpoint")
+    query.awaitTermination()
+    return f"{run}/sink"
+
+
+def audit_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The audit log built by streaming the change records in arrival order."""
+    changes = stream_table(spark, base, "audit_changes")
+    sink = _run_stream(lambda s, c: SA.start_audit_stream(changes, s, c), spark, "audit_stream")
+    return SA.audit_log(spark, sink)
+
+
+def audit_daily_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Valid change records per (date, table, operation), counted by a stream."""
+    changes = stream_table(spark, base, "audit_changes")
+    sink = _run_stream(lambda s, c: SA.start_daily_activity(changes, s, c), spark, "audit_daily_activity")
+    return SA.daily_activity(spark, sink)
+
+
+def owned_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Owns built by streaming the owned-copy rows against fixed members and editions."""
+    owned = stream_table(spark, base, "owned_feed")
+    members = read_table(spark, base, "member_feed")
+    editions = N.build_editions(read_table(spark, base, "edition_feed"), read_table(spark, base, "disc_feed"))
+    sink = _run_stream(
+        lambda s, c: SO.start_owned_stream(owned, members, editions, s, c), spark, "owned_stream_upsert"
+    )
+    return SO.owns_table(spark, sink)
+
+
+def upload_stream_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Owns after streaming the upload files into it as they arrive."""
+    cat = catalog_from_dir(spark, base)
+    lines = stream_table(spark, base, "upload_lines")
+    sink = _run_stream(
+        lambda s, c: SU.start_upload_stream(lines, cat.users, cat.editions, s, c), spark, "upload_stream_merge"
+    )
+    return SU.merged_owns(spark, cat.owns, sink)
