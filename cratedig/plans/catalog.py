@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from cratedig.functions import min_nulls_first
 
 from cratedig.operators import normalize as N
 from cratedig.schema import CATALOG_ORDER
@@ -77,6 +79,25 @@ class Catalog:
     def wants(self) -> DataFrame:
         return N.build_wants(self.feeds["wish_feed"], self.feeds["member_feed"])
 
+    def users_where(self, predicate: Column) -> DataFrame:
+        """(username, full_name) of the users whose full name satisfies `predicate`.
+
+        A user's full name is the smallest among its member rows (null
+        smallest), as build_users keeps it. Built from the feed, only usernames
+        with a matching row are de-duplicated: the predicate is pushed into the
+        scan, and the candidate list, not the whole member feed, is aggregated.
+        """
+        if "users" in self.overrides:
+            return self.overrides["users"].where(predicate).select("username", "full_name")
+        members = self.feeds["member_feed"]
+        candidates = members.where(predicate).select("username").distinct()
+        return (
+            members.join(candidates, on="username", how="left_semi")
+            .groupBy("username")
+            .agg(min_nulls_first("full_name").alias("full_name"))
+            .where(predicate)
+        )
+
     def with_tables(self, **tables: DataFrame) -> "Catalog":
         """A catalog with some tables replaced, for instance by a published snapshot."""
         return Catalog(self.feeds, {**self.overrides, **tables})

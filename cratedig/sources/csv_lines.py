@@ -56,7 +56,7 @@ def read_loader_csv(spark: SparkSession, path: str, schema: StructType, strict:
     """
     lines = (
         spark.read.option("header", True).option("sep", "\u0001").option("quote", "")
-        .option("escape", "").option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
+        .option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8")
         .schema("line string").csv(path)
     )
