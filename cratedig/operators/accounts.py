@@ -7,7 +7,7 @@ to the batch, so only the batch's rows are aggregated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.operators.normalize import CATALOG_SQL
@@ -52,19 +52,17 @@ def rename_mapping(requests: DataFrame, users: DataFrame) -> DataFrame:
     """(username, new_username): per catalog user, its latest applicable rename request.
 
     Applicable: kind 'rename' with a new name. The latest requested_at wins and
-    ties go to the larger request_id; exact repeats count once. The window is
-    per requesting user, whose requests are few.
+    ties go to the larger request_id; exact repeats are copies of one request,
+    so they cannot disagree. A combining max_by aggregate picks the winner, so
+    an account with very many requests is reduced map-side.
     """
     applicable = (
         requests.where((F.col("kind") == "rename") & F.col("new_username").isNotNull())
         .join(users.select("username"), on="username", how="left_semi")
-        .select("request_id", "username", "new_username", "requested_at")
-        .distinct()
     )
-    latest = F.row_number().over(
-        Window.partitionBy("username").orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
+    return applicable.groupBy("username").agg(
+        F.max_by("new_username", F.struct("requested_at", "request_id")).alias("new_username")
     )
-    return applicable.withColumn("_rank", latest).where(F.col("_rank") == 1).select("username", "new_username")
 
 
 def _rename(df: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -39,6 +39,21 @@ def reference_counts(cat) -> DataFrame:
     return counts
 
 
+def table_profile(name: str, df: DataFrame) -> DataFrame:
+    """(table_name, rule, n) for 'rows', 'not_null' (rows with a null in a required column) and
+    'primary_key' (keys held by more than one row): one scan for the first two, one aggregate for keys."""
+    spec = CATALOG_TABLES[name]
+    any_null = None
+    for c in spec.required:
+        any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(any_null, F.lit(1))).alias("not_null"))
+    stacked = counts.select(
+        F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("n")) for r in ("rows", "not_null")])).alias("_r")
+    ).select("_r.rule", "_r.n")
+    dups = C.duplicate_keys(df, spec.key).agg(F.count(F.lit(1)).alias("n")).select(F.lit("primary_key").alias("rule"), "n")
+    return stacked.unionByName(dups).select(F.lit(name).alias("table_name"), "rule", "n")
+
+
 def validate(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, int]:
     """Check not-null, keys and references; raise IntegrityError on any break.
 
@@ -47,9 +62,7 @@ def validate(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, int
     """
     profile = None
     for name in CATALOG_ORDER:
-        df, spec = tables[name], CATALOG_TABLES[name]
-        rows = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit("rows").alias("rule"), "n")
-        part = C.violation_counts({name: df}).unionByName(rows)
+        part = table_profile(name, tables[name])
         profile = part if profile is None else profile.unionByName(part)
     found = {(r.table_name, r.rule): r.n for r in profile.collect()}
     broken = {k: v for k, v in found.items() if k[1] != "rows" and v}
