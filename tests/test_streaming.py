@@ -16,7 +16,8 @@ D = dt.datetime
 
 
 def _arrive(spark, folder, name, rows, idx):
-    frame(spark, name, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet/part-{idx}")
+    """Add one file of rows to the table folder the stream watches."""
+    frame(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
 
 def _run(start, *args):
