@@ -65,7 +65,8 @@ def genre_tokens(c: ColumnLike, trim: bool = False) -> Column:
 def min_nulls_first(c: ColumnLike) -> Column:
     """Aggregate: the smallest value, where null is smaller than every value.
 
-    Stays a hash aggregate (two fixed-width buffers), unlike min over a struct.
+    Two counts and a min, all combining map-side; on numbers it is a hash
+    aggregate, on text Spark plans min as a sort aggregate.
     """
     c = _col(c)
     return F.when(F.count(c) < F.count(F.lit(1)), F.lit(None)).otherwise(F.min(c))
