@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cratedig.functions import min_nulls_first
 
 from cratedig.operators import normalize as N
-from cratedig.schema import CATALOG_ORDER
+from cratedig.schema import CATALOG_ORDER, FEED_SCHEMAS
+from cratedig.sources.csv_lines import read_loader_csv
 from cratedig.sources.feeds import read_feeds
 
 
@@ -27,6 +28,11 @@ class Feeds:
     def from_dir(cls, spark: SparkSession, path: str, names=None) -> "Feeds":
         return cls(read_feeds(spark, path, names))
 
+    @classmethod
+    def from_loader_csv(cls, spark: SparkSession, paths: dict[str, str]) -> "Feeds":
+        """Feeds read from files in the loader's CSV dialect, one path (file, folder or glob) per feed."""
+        return cls({n: read_loader_csv(spark, p, FEED_SCHEMAS[n]) for n, p in paths.items()})
+
 
 @dataclass
 class Catalog:

@@ -157,6 +157,10 @@ def mutual_swaps(spark: SparkSession, base: str) -> DataFrame:
     return A.mutual_swaps(catalog_from_dir(spark, base))
 
 
+def spare_copies(spark: SparkSession, base: str) -> DataFrame:
+    return A.spare_copies(catalog_from_dir(spark, base))
+
+
 def album_demand(spark: SparkSession, base: str) -> DataFrame:
     return A.album_demand(catalog_from_dir(spark, base))
 

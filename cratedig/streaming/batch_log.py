@@ -9,12 +9,13 @@ so nothing is applied twice, and no file is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cratedig.sources.snapshot import _hadoop_fs, read_text, write_text
+from cratedig.sources.snapshot import _hadoop_fs, _local, read_text, write_text
 
 
 class BatchLog:
@@ -37,11 +38,20 @@ class BatchLog:
         write_text(spark, self._marker(batch_id), json.dumps({"batch_id": batch_id, "paths": paths, "meta": meta or {}}))
 
     def commits(self, spark: SparkSession) -> list[dict]:
-        fs, jpath = _hadoop_fs(spark, f"{self.root}/_commits")
-        if not fs.exists(jpath):
-            return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.getPath().getName().endswith(".json"))
-        return [json.loads(read_text(spark, f"{self.root}/_commits/{n}")) for n in names]
+        """Commit markers in batch order (one small file per batch, read in one pass)."""
+        folder = f"{self.root}/_commits"
+        local = _local(folder)
+        if local is not None:
+            if not os.path.isdir(local):
+                return []
+            names = sorted(n for n in os.listdir(local) if n.endswith(".json"))
+            texts = [read_text(spark, f"{folder}/{n}") for n in names]
+        else:
+            fs, jpath = _hadoop_fs(spark, folder)
+            if not fs.exists(jpath):
+                return []
+            texts = [r[0] for r in spark.read.text(f"{folder}/*.json", wholetext=True).collect()]
+        return sorted((json.loads(t) for t in texts), key=lambda c: c["batch_id"])
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         """All committed rows of one frame, across batches."""

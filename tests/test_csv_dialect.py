@@ -116,3 +116,22 @@ def test_read_loader_csv_fails_on_malformed_line(spark, scratch):
         fh.write("usuario;titulo;ano\nnoa;Low Tide\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_loader_csv(spark, path, FEED_SCHEMAS["wish_feed"]).collect()
+
+
+def test_feeds_round_trip_through_loader_csv(spark, scratch):
+    """Every feed written as ';'-separated CSV (quoted fields, bare NULL, a header per file) reads back unchanged."""
+    from cratedig.plans.catalog import Feeds
+
+    base = data_dir("sf0.001")
+    paths = {}
+    for name in FEED_SCHEMAS:
+        df = read_table(spark, base, name)
+        assert df.where(" OR ".join(f"{c} = 'NULL' OR {c} LIKE '%\\n%'" for c in df.columns)).count() == 0
+        paths[name] = f"{scratch}/{name}"
+        (df.repartition(3).write.option("sep", ";").option("quote", '"').option("escape", '"')
+         .option("nullValue", "NULL").option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).option("header", True).csv(paths[name]))
+    feeds = Feeds.from_loader_csv(spark, paths)
+    for name in FEED_SCHEMAS:
+        original, loaded = read_table(spark, base, name), feeds[name]
+        assert original.exceptAll(loaded).count() == 0 and loaded.exceptAll(original).count() == 0
