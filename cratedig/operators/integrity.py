@@ -103,6 +103,34 @@ def check_foreign_key(cat) -> tuple[DataFrame, dict[Reference, DataFrame]]:
     return out, found
 
 
+def orphan_table(found: dict[Reference, DataFrame]) -> DataFrame:
+    """All orphan rows in one frame: (child_table, parent_table, row), the child row as JSON.
+
+    One plan for the seven references, so builds they share are computed once.
+    """
+    out = None
+    for ref, rows in found.items():
+        part = rows.select(
+            F.lit(ref.child).alias("child_table"), F.lit(ref.parent).alias("parent_table"),
+            F.to_json(F.struct(*rows.columns)).alias("row"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def orphan_counts(orphans: DataFrame, refs: Iterable[Reference] = REFERENCES) -> DataFrame:
+    """(child_table, parent_table, n_orphans) for each reference, zeros included, from an orphan table."""
+    out = None
+    for ref in refs:
+        part = (
+            orphans.where((F.col("child_table") == ref.child) & (F.col("parent_table") == ref.parent))
+            .agg(F.count(F.lit(1)).alias("n_orphans"))
+            .select(F.lit(ref.child).alias("child_table"), F.lit(ref.parent).alias("parent_table"), "n_orphans")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _first_or_none(df: DataFrame):
     rows = df.limit(1).collect()
     return rows[0] if rows else None

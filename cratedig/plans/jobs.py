@@ -239,8 +239,17 @@ def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
-    counts, _ = C.check_foreign_key(catalog_from_dir(spark, base))
-    return counts
+    """Orphan counts of the seven references.
+
+    The orphan rows themselves are written first, in one job, to <run>/orphans
+    (partitioned by child and parent table, each row as JSON); the counts are
+    read from that table.
+    """
+    run = new_run_dir(spark, "check_foreign_key")
+    _, found = C.check_foreign_key(catalog_from_dir(spark, base))
+    C.orphan_table(found).write.partitionBy("child_table", "parent_table").parquet(f"{run}/orphans")
+    schema = "row string, child_table string, parent_table string"
+    return C.orphan_counts(spark.read.schema(schema).parquet(f"{run}/orphans"))
 
 
 # Jobs that write ------------------------------------------------------------
@@ -303,11 +312,18 @@ def parse_uploads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_uploads(spark: SparkSession, base: str) -> DataFrame:
-    """Owns after upserting every accepted upload; rejected uploads go to <run>/rejected_uploads."""
+    """Owns after upserting every accepted upload; rejected uploads go to <run>/rejected_uploads.
+
+    The rejections are written first and read back, so the merge only removes
+    rejected uploads and does not validate against the editions a second time.
+    """
     run = new_run_dir(spark, "merge_uploads")
     cat = catalog_from_dir(spark, base)
-    merged, rejected = UP.merge_uploads(cat.owns, cat.users, cat.editions, read_table(spark, base, "upload_lines"))
-    rejected.write.parquet(f"{run}/rejected_uploads")
+    parsed = UP.parse_uploads(read_table(spark, base, "upload_lines"))
+    typed = UP.typed_rows(parsed[0], cat.users)
+    UP.rejected_uploads(parsed, typed, cat.editions).write.parquet(f"{run}/rejected_uploads")
+    rejected = spark.read.parquet(f"{run}/rejected_uploads")
+    merged = UP.merge_into_owns(cat.owns, UP.latest_per_key(UP.accepted_rows(typed, rejected)))
     merged.write.parquet(f"{run}/owns")
     return spark.read.parquet(f"{run}/owns")
 
