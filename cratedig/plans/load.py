@@ -10,6 +10,7 @@ an unpublished folder that readers refuse.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,18 +58,22 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
 def validate(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, int]:
     """Check not-null, keys and references; raise IntegrityError on any break.
 
-    Returns the row count of every table, computed in the same job as the
-    not-null and key checks.
+    Two independent jobs run side by side: the per-table profile (row count,
+    rows with a null in a required column, duplicate keys) and the orphan
+    counts of the seven references. Returns the row count of every table.
     """
     profile = None
     for name in CATALOG_ORDER:
         part = table_profile(name, tables[name])
         profile = part if profile is None else profile.unionByName(part)
-    found = {(r.table_name, r.rule): r.n for r in profile.collect()}
+    refs_frame = reference_counts(Catalog(Feeds({}), tables))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        profile_rows, ref_rows = pool.submit(profile.collect), pool.submit(refs_frame.collect)
+        found = {(r.table_name, r.rule): r.n for r in profile_rows.result()}
+        refs = {(r.child_table, r.parent_table): r.n_orphans for r in ref_rows.result()}
     broken = {k: v for k, v in found.items() if k[1] != "rows" and v}
     if broken:
         raise C.IntegrityError(f"catalog rules broken (table, rule): {broken}")
-    refs = {(r.child_table, r.parent_table): r.n_orphans for r in reference_counts(Catalog(Feeds({}), tables)).collect()}
     orphaned = {k: v for k, v in refs.items() if v}
     if orphaned:
         raise C.IntegrityError(f"rows reference no parent (child, parent): {orphaned}")

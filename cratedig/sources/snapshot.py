@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,11 +71,24 @@ def new_snapshot_path(root: str) -> str:
     return f"{root.rstrip('/')}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_tables(tables: dict[str, DataFrame], path: str) -> None:
-    """Write each table to <path>/<name>; the folder must not exist yet."""
-    for name, df in tables.items():
+def write_tables(tables: dict[str, DataFrame], path: str, parallel: int = 8) -> None:
+    """Write each table to <path>/<name>; the folder must not exist yet.
+
+    The writes are independent jobs, submitted together from driver threads so
+    that small tables do not leave the cluster idle while one job finishes.
+    The first failure is raised once every write has ended.
+    """
+    def write(item):
+        name, df = item
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
 
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = [pool.submit(write, item) for item in tables.items()]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+
 
 def publish(spark: SparkSession, path: str, manifest: dict) -> None:
     """Write the completion marker, the last step of a snapshot."""
