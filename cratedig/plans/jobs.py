@@ -67,18 +67,24 @@ def build_users(spark: SparkSession, base: str) -> DataFrame:
     return N.build_users(read_table(spark, base, "member_feed"))
 
 
+def _checked_table(spark: SparkSession, base: str, name: str, ref: Reference) -> DataFrame:
+    """Build one catalog table once into <run>/<name>, then check its reference on the written copy."""
+    cat = catalog_from_dir(spark, base)
+    path = f"{new_run_dir(spark, name)}/{name}"
+    cat.table(name).write.parquet(path)
+    written = spark.read.parquet(path)
+    C.require_references(cat.with_tables(**{name: written}), [ref])
+    return written
+
+
 def build_owns(spark: SparkSession, base: str) -> DataFrame:
     """Owns, after checking that every kept key is a catalog edition."""
-    cat = catalog_from_dir(spark, base)
-    C.require_references(cat, [Reference("owns", "editions", EDITION_KEY)])
-    return cat.owns
+    return _checked_table(spark, base, "owns", Reference("owns", "editions", EDITION_KEY))
 
 
 def build_wants(spark: SparkSession, base: str) -> DataFrame:
     """Wants, after checking that every kept album key is a catalog album."""
-    cat = catalog_from_dir(spark, base)
-    C.require_references(cat, [Reference("wants", "albums", ("title", "release_year"))])
-    return cat.wants
+    return _checked_table(spark, base, "wants", Reference("wants", "albums", ("title", "release_year")))
 
 
 # Standard reports ------------------------------------------------------------
