@@ -1,6 +1,8 @@
 """Owns built from a stream of owned-copy rows, one state row per (member, edition).
 
-Members and editions are fixed tables joined to the stream. The aggregation
+Members and editions are fixed tables joined to the stream; the member list
+is broadcast when a count shows it is small enough, since micro-batches run
+without adaptive execution. The aggregation
 state per key holds the row count, the graded-row count and the smallest
 grade, which is enough for 'smallest grade, null smallest'. Each batch commits
 the keys it changed after checking them against the catalog editions; a key
@@ -16,10 +18,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cratedig.operators.integrity import IntegrityError
 from cratedig.operators.normalize import member_names, typed_year
+from cratedig.operators.relational import broadcast_if_small
 from cratedig.schema import CATALOG_TABLES, EDITION_KEY
 from cratedig.streaming.batch_log import BatchLog
 
 OWNS_KEY = ["username", *EDITION_KEY]
+# Member lists up to this many usernames (a few hundred MB) are broadcast to the stream.
+MAX_BROADCAST_MEMBERS = 5_000_000
 STATE_SCHEMA = StructType(
     CATALOG_TABLES["owns"].schema.fields
     + [StructField("n_rows", LongType(), True), StructField("n_graded", LongType(), True), StructField("batch_id", LongType(), True)]
@@ -31,7 +36,8 @@ def start_owned_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     log = BatchLog(sink_root)
-    kept = owned.join(member_names(member_feed), on="username", how="left_semi").select(
+    members = broadcast_if_small(member_names(member_feed), MAX_BROADCAST_MEMBERS)
+    kept = owned.join(members, on="username", how="left_semi").select(
         "username", "title", typed_year("release_year"), "format", typed_year("edition_year"), "country", "grade"
     )
     state = kept.groupBy(*OWNS_KEY).agg(
