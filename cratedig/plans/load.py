@@ -92,6 +92,28 @@ def load_catalog(spark: SparkSession, feeds: Feeds, root: str) -> LoadResult:
     return LoadResult(path, counts)
 
 
+def append_rows(cat: Catalog, table: str, rows: DataFrame) -> Catalog:
+    """The catalog with `rows` added to one table; raises IntegrityError if a rule would break.
+
+    Checks cost in proportion to the new rows: nulls in required columns among
+    them, keys repeated among them or already in the table (a semi-join), and
+    the references the table makes. The returned catalog is lazy; write or
+    publish it to keep it.
+    """
+    spec = CATALOG_TABLES[table]
+    new = conform(rows, spec.schema)
+    current = cat.table(table)
+    C.require_no_rows(C.null_violations(new, spec.required), f"{table}: a required column is null")
+    C.require_no_rows(C.duplicate_keys(new, spec.key), f"{table}: new rows repeat a key")
+    C.require_no_rows(
+        new.join(current.select(*spec.key), on=list(spec.key), how="left_semi").select(*spec.key),
+        f"{table}: key already present",
+    )
+    out = cat.with_tables(**{table: current.unionByName(new)})
+    C.require_references(out.with_tables(**{table: new}), [r for r in REFERENCES if r.child == table])
+    return out
+
+
 def published_catalog(spark: SparkSession, path: str) -> Catalog:
     """A catalog whose eight tables are read from a published snapshot."""
     tables = S.read_snapshot(spark, path)

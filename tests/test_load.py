@@ -63,3 +63,21 @@ def test_script_runs_twelve_reports_in_order(spark, scratch):
     assert list(reports) == [name for name, _ in P.STANDARD_REPORTS] and len(reports) == 12
     counts = {r.report_name: r.n_rows for r in P.report_row_counts(reports).collect()}
     assert counts["top_collectors"] == 1 and counts["collection_stats"] == 3
+
+
+def test_append_rows_checks_nulls_keys_and_references(spark):
+    from cratedig.schema import CATALOG_TABLES
+    from tests.fixtures import catalog
+
+    cat = catalog(spark)
+    schema = CATALOG_TABLES["owns"].schema
+    ok = spark.createDataFrame([("lua", "Low Tide", 1971, "CD", 1971, "UK ", "G")], schema)
+    grown = L.append_rows(cat, "owns", ok)
+    assert grown.table("owns").count() == cat.owns.count() + 1
+    repeat = spark.createDataFrame([("noa", "Low Tide", 1971, "Vinyl", 1984, "UK", "M")], schema)
+    orphan = spark.createDataFrame([("lua", "Low Tide", 1971, "CD", 1999, "UK", "G")], schema)
+    unknown_user = spark.createDataFrame([("zed", "Low Tide", 1971, "CD", 1971, "UK ", "G")], schema)
+    twice = ok.unionByName(ok)
+    for bad in (repeat, orphan, unknown_user, twice):
+        with pytest.raises(IntegrityError):
+            L.append_rows(cat, "owns", bad)
