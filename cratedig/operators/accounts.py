@@ -100,7 +100,7 @@ def update_cascade(users: DataFrame, owns: DataFrame, wants: DataFrame, requests
     return report, users_out, _rename(owns, mapping), _rename(wants, mapping), collisions
 
 
-# Reference SQL (DuckDB dialect) for the two batch reports.
+# Oracle SQL (DuckDB dialect) for the two batch reports.
 DELETE_RESTRICT_SQL = CATALOG_SQL + """
 , batch AS (
     SELECT DISTINCT r.username FROM account_requests r

@@ -66,7 +66,7 @@ def audit_report(log: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over audit_changes) for the log and its report.
+# Oracle SQL (DuckDB dialect, over audit_changes) for the log and its report.
 AUDIT_VALID_CONDITION = """
 table_name IS NOT NULL AND operation IS NOT NULL AND actor IS NOT NULL AND ts IS NOT NULL
 AND length(table_name) <= 100 AND length(operation) <= 100 AND length(actor) <= 100

@@ -165,7 +165,7 @@ def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect) stating the check results over the feeds.
+# Oracle SQL (DuckDB dialect) stating the check results over the feeds.
 CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
     f"SELECT '{feed}' AS feed, '{col}' AS column_name, count(*) AS n_rows, "
     f"count(*) - count({col}) AS n_null FROM {feed}"

@@ -122,7 +122,7 @@ def build_wants(wish_feed: DataFrame, member_feed: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over the feeds registered as views) stating
+# Oracle SQL (DuckDB dialect, over the feeds registered as views) stating
 # each catalog table. Report SQL elsewhere starts with CATALOG_SQL and reads
 # these tables by name.
 CATALOG_SQL = r"""

@@ -120,7 +120,7 @@ def published_catalog(spark: SparkSession, path: str) -> Catalog:
     return Catalog(Feeds({}), tables)
 
 
-# Reference SQL (DuckDB dialect): the row count of each catalog table.
+# Oracle SQL (DuckDB dialect): the row count of each catalog table.
 LOAD_CATALOG_SQL = CATALOG_SQL + "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {n}) AS n_rows" for n in CATALOG_ORDER
 )

@@ -55,7 +55,7 @@ def _count_of(sql: str) -> str:
     return f"(SELECT count(*) FROM ({sql}))"
 
 
-# Reference SQL (DuckDB dialect): the row count of each standard report.
+# Oracle SQL (DuckDB dialect): the row count of each standard report.
 RUN_CATALOG_SCRIPT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report_name, {_count_of(getattr(R, name.upper() + '_SQL'))} AS n_rows"
     for name, _ in STANDARD_REPORTS

@@ -85,7 +85,7 @@ def daily_activity(spark: SparkSession, sink_root: str) -> DataFrame:
     return updates.groupBy(*key).agg(F.max_by("n_changes", "batch_id").alias("n_changes"))
 
 
-# Reference SQL (DuckDB dialect, over audit_changes) for the final stream results.
+# Oracle SQL (DuckDB dialect, over audit_changes) for the final stream results.
 AUDIT_STREAM_SQL = f"""
 SELECT row_number() OVER (ORDER BY received_at, ts, table_name, operation, actor) AS id,
        table_name, operation, actor, ts

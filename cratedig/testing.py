@@ -1,4 +1,4 @@
-"""Helpers to compare a DataFrame with reference SQL run by DuckDB over the same tables."""
+"""Helpers to compare a DataFrame with oracle SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
