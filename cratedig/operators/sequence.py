@@ -20,14 +20,19 @@ from cratedig.plans.workspace import shared_dir
 _PID, _POS = "_pid", "_pos"
 
 
-def with_sequence(df: DataFrame, order: Sequence[str], start: int = 1, id_col: str = "id") -> DataFrame:
+def with_sequence(
+    df: DataFrame, order: Sequence[str], start: int = 1, id_col: str = "id", rows_per_partition: int = 2_000_000
+) -> DataFrame:
     """`df` with `id_col` = start, start+1, ... in ascending order of `order` (binary text order).
 
-    Rows equal in every order column get consecutive ids in some order.
+    Rows equal in every order column get consecutive ids in some order. The
+    sort uses at least the session's shuffle partitions and enough partitions
+    that each holds about `rows_per_partition` rows (one count decides).
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    n_rows = df.count()
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_rows // rows_per_partition), 1)
     keys = [F.col(c).asc_nulls_first() for c in order] + [F.col("_tie")]
     placed = (
         df.withColumn("_tie", F.rand(17))
