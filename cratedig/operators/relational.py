@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratedig.plans.workspace import shared_dir
+
 
 def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the row whose `order` tuple is smallest.
@@ -26,12 +28,19 @@ def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return packed.select(*keys, *[F.col(f"_survivor.{c}").alias(c) for c in order])
 
 
-def max_with_ties(df: DataFrame, value: str) -> DataFrame:
+def max_with_ties(df: DataFrame, value: str, materialize: bool = True) -> DataFrame:
     """Rows whose `value` equals the greatest `value` (global top-1, ties kept).
 
     The maximum is an uncorrelated scalar subquery: a partial and a final
     aggregate, with no single-partition window. An empty input gives no rows.
+    Spark plans the subquery apart from the outer query, so with
+    materialize=True the input (typically one row per key, far smaller than
+    what it was aggregated from) is first written as a reliable checkpoint and
+    both sides read it, instead of computing the aggregation twice.
     """
+    if materialize:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     return df.where(F.col(value) == df.agg(F.max(value)).scalar())
 
 
