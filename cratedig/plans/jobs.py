@@ -375,13 +375,19 @@ def update_cascade(spark: SparkSession, base: str) -> DataFrame:
 
 # Streams -----------------------------------------------------------------------
 
-def _run_stream(start, spark: SparkSession, job: str):
-    run = new_run_dir(spark, job)
+def _run_stream(start, spark: SparkSession, job: str, run: str | None = None):
+    run = run or new_run_dir(spark, job)
     query = start(f"{run}/sink", f"{run}/checkpoint")
     query.awaitTermination()
     return f"{run}/sink"
 
 
+def _fixed(spark: SparkSession, run: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a fixed table joined by every micro-batch once, so batches read it instead of rebuilding it."""
+    df.write.parquet(f"{run}/fixed/{name}")
+    return spark.read.parquet(f"{run}/fixed/{name}")
+
+
 def audit_stream(spark: SparkSession, base: str) -> DataFrame:
     """The audit log built by streaming the change records in arrival order."""
     changes = stream_table(spark, base, "audit_changes")
@@ -398,20 +404,26 @@ def audit_daily_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def owned_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Owns built by streaming the owned-copy rows against fixed members and editions."""
+    run = new_run_dir(spark, "owned_stream_upsert")
     owned = stream_table(spark, base, "owned_feed")
-    members = read_table(spark, base, "member_feed")
-    editions = N.build_editions(read_table(spark, base, "edition_feed"), read_table(spark, base, "disc_feed"))
+    members = _fixed(spark, run, "members", N.member_names(read_table(spark, base, "member_feed")))
+    editions = _fixed(
+        spark, run, "editions", N.build_editions(read_table(spark, base, "edition_feed"), read_table(spark, base, "disc_feed"))
+    )
     sink = _run_stream(
-        lambda s, c: SO.start_owned_stream(owned, members, editions, s, c), spark, "owned_stream_upsert"
+        lambda s, c: SO.start_owned_stream(owned, members, editions, s, c), spark, "owned_stream_upsert", run
     )
     return SO.owns_table(spark, sink)
 
 
 def upload_stream_merge(spark: SparkSession, base: str) -> DataFrame:
     """Owns after streaming the upload files into it as they arrive."""
+    run = new_run_dir(spark, "upload_stream_merge")
     cat = catalog_from_dir(spark, base)
+    users = _fixed(spark, run, "users", cat.users.select("username"))
+    editions = _fixed(spark, run, "editions", cat.editions)
     lines = stream_table(spark, base, "upload_lines")
     sink = _run_stream(
-        lambda s, c: SU.start_upload_stream(lines, cat.users, cat.editions, s, c), spark, "upload_stream_merge"
+        lambda s, c: SU.start_upload_stream(lines, users, editions, s, c), spark, "upload_stream_merge", run
     )
     return SU.merged_owns(spark, cat.owns, sink)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cratedig.operators.integrity import IntegrityError
-from cratedig.operators.normalize import member_names, typed_year
+from cratedig.operators.normalize import typed_year
 from cratedig.operators.relational import broadcast_if_small
 from cratedig.schema import CATALOG_TABLES, EDITION_KEY
 from cratedig.streaming.batch_log import BatchLog
@@ -32,11 +32,14 @@ STATE_SCHEMA = StructType(
 
 
 def start_owned_stream(
-    owned: DataFrame, member_feed: DataFrame, editions: DataFrame, sink_root: str, checkpoint: str,
+    owned: DataFrame, members: DataFrame, editions: DataFrame, sink_root: str, checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
+    """Start the owns stream; `members` is any frame with a username column (the member feed or its names)."""
     log = BatchLog(sink_root)
-    members = broadcast_if_small(member_names(member_feed), MAX_BROADCAST_MEMBERS)
+    members = broadcast_if_small(
+        members.select("username").where(F.col("username").isNotNull()), MAX_BROADCAST_MEMBERS
+    )
     kept = owned.join(members, on="username", how="left_semi").select(
         "username", "title", typed_year("release_year"), "format", typed_year("edition_year"), "country", "grade"
     )
