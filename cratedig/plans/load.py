@@ -103,7 +103,8 @@ def append_rows(cat: Catalog, table: str, rows: DataFrame) -> Catalog:
     spec = CATALOG_TABLES[table]
     new = conform(rows, spec.schema)
     current = cat.table(table)
-    C.require_no_rows(C.null_violations(new, spec.required), f"{table}: a required column is null")
+    # Violation messages name key columns only, so no password is ever printed.
+    C.require_no_rows(C.null_violations(new, spec.required).select(*spec.key), f"{table}: a required column is null")
     C.require_no_rows(C.duplicate_keys(new, spec.key), f"{table}: new rows repeat a key")
     C.require_no_rows(
         new.join(current.select(*spec.key), on=list(spec.key), how="left_semi").select(*spec.key),
