@@ -84,11 +84,12 @@ def test_append_rows_checks_nulls_keys_and_references(spark):
 
 
 def test_violation_messages_do_not_show_passwords(spark):
-    from cratedig.schema import CATALOG_TABLES
     from tests.fixtures import catalog
 
     # Invented member row with a null full name and a made-up password.
-    row = spark.createDataFrame([("zed", None, "zed@example.com", "s3cret-made-up")], CATALOG_TABLES["users"].schema)
+    row = spark.createDataFrame(
+        [("zed", None, "zed@example.com", "s3cret-made-up")], "username string, full_name string, email string, password string"
+    )
     with pytest.raises(IntegrityError) as err:
         L.append_rows(catalog(spark), "users", row)
     assert "s3cret" not in str(err.value) and "zed" in str(err.value)
