@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratedig.plans.workspace import shared_dir
+from cratedig.workspace import shared_dir
 
 
 def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cratedig.functions import min_nulls_first
 
@@ -63,7 +64,19 @@ class Catalog:
 
     @cached_property
     def album_genres_trimmed(self) -> DataFrame:
-        return N.build_album_genres(self.feeds["disc_feed"], trim=True)
+        """Trimmed genre tokens; from the feed, or from stored untrimmed genres when there is no feed.
+
+        Trimming each stored token and dropping empty ones gives the same rows
+        as splitting the feed with trimming.
+        """
+        if "disc_feed" in self.feeds.frames:
+            return N.build_album_genres(self.feeds["disc_feed"], trim=True)
+        stored = self.table("album_genres")
+        return (
+            stored.select("title", "release_year", F.trim("genre").alias("genre"))
+            .where(F.col("genre") != "")
+            .distinct()
+        )
 
     @cached_property
     def tracks(self) -> DataFrame:

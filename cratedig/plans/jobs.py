@@ -21,7 +21,7 @@ from cratedig.operators import uploads as UP
 from cratedig.plans import load as L
 from cratedig.plans import script as P
 from cratedig.plans.catalog import Feeds, catalog_from_dir
-from cratedig.plans.workspace import new_run_dir
+from cratedig.workspace import new_run_dir
 from cratedig.schema import EDITION_KEY, INPUT_SCHEMAS, Reference
 from cratedig.sources import snapshot as S
 from cratedig.sources.feeds import read_table

@@ -93,3 +93,16 @@ def test_violation_messages_do_not_show_passwords(spark):
     with pytest.raises(IntegrityError) as err:
         L.append_rows(catalog(spark), "users", row)
     assert "s3cret" not in str(err.value) and "zed" in str(err.value)
+
+
+def test_reports_run_on_a_published_snapshot(spark, scratch):
+    from cratedig.operators import analytics as A
+    from cratedig.operators import reports as R
+    from tests.fixtures import catalog
+
+    loaded = L.load_catalog(spark, feeds(spark), scratch)
+    snap = L.published_catalog(spark, loaded.path)
+    live = catalog(spark)
+    for make in (lambda c: R.bands_by_genre(c, "Rock", distinct=True), A.genre_ownership, A.collector_top_genre):
+        a, b = make(snap), make(live)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
