@@ -1,8 +1,8 @@
 """Owns built from a stream of owned-copy rows, one state row per (member, edition).
 
 Members and editions are fixed tables joined to the stream; the member list
-is broadcast when a count shows it is small enough, since micro-batches run
-without adaptive execution. The aggregation
+is broadcast when a count shows it is small enough, since stateful streaming
+queries run without adaptive execution. The aggregation
 state per key holds the row count, the graded-row count and the smallest
 grade, which is enough for 'smallest grade, null smallest'. Each batch commits
 the keys it changed after checking them against the catalog editions; a key
