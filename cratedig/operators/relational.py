@@ -72,13 +72,3 @@ def rank_by_count(df: DataFrame, value: str, k: int, rank_col: str) -> DataFrame
     top = ranked.where(F.col(rank_col) <= k)
     return df.join(F.broadcast(top), on=value, how="inner")
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
-
-    For plans without adaptive execution (stateful streaming queries), where
-    Spark cannot measure a join side at run time: one count decides, and a larger
-    side keeps the shuffled join. Broadcasting also keeps a hot key on the
-    other side from gathering in one join task.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -1,12 +1,13 @@
 """Owns built from a stream of owned-copy rows, one state row per (member, edition).
 
-Members and editions are fixed tables joined to the stream; the member list
-is broadcast when a count shows it is small enough, since stateful streaming
-queries run without adaptive execution. The aggregation
-state per key holds the row count, the graded-row count and the smallest
-grade, which is enough for 'smallest grade, null smallest'. Each batch commits
-the keys it changed after checking them against the catalog editions; a key
-naming no edition stops the stream with an error.
+The stateful part only groups: each owned-edition key keeps its row count,
+graded-row count, smallest grade and whether any of its rows had a year that
+is not an integer. Membership and the catalog editions are checked per batch
+inside foreachBatch, on the keys the batch changed: those are batch queries,
+so adaptive execution sizes and skew-splits the join to the members (a
+stateful query itself runs without it, and a hot account would otherwise meet
+in one task). A kept key with a bad year, or one naming no catalog edition,
+stops the stream with an error.
 """
 
 from __future__ import annotations
@@ -17,34 +18,37 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cratedig.operators.integrity import IntegrityError
-from cratedig.operators.normalize import typed_year
-from cratedig.operators.relational import broadcast_if_small
 from cratedig.schema import CATALOG_TABLES, EDITION_KEY
 from cratedig.streaming.batch_log import BatchLog
 
 OWNS_KEY = ["username", *EDITION_KEY]
-# Member lists up to this many usernames (a few hundred MB) are broadcast to the stream.
-MAX_BROADCAST_MEMBERS = 5_000_000
 STATE_SCHEMA = StructType(
     CATALOG_TABLES["owns"].schema.fields
     + [StructField("n_rows", LongType(), True), StructField("n_graded", LongType(), True), StructField("batch_id", LongType(), True)]
 )
 
 
+def _year(c: str):
+    return F.col(c).try_cast("int")
+
+
 def start_owned_stream(
     owned: DataFrame, members: DataFrame, editions: DataFrame, sink_root: str, checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the owns stream; `members` is any frame with a username column (the member feed or its names)."""
     log = BatchLog(sink_root)
-    members = broadcast_if_small(
-        members.select("username").where(F.col("username").isNotNull()), MAX_BROADCAST_MEMBERS
+    names = members.select("username").where(F.col("username").isNotNull())
+    bad_year = (F.col("release_year").isNotNull() & _year("release_year").isNull()) | (
+        F.col("edition_year").isNotNull() & _year("edition_year").isNull()
     )
-    kept = owned.join(members, on="username", how="left_semi").select(
-        "username", "title", typed_year("release_year"), "format", typed_year("edition_year"), "country", "grade"
+    typed = owned.select(
+        "username", "title", _year("release_year").alias("release_year"), "format",
+        _year("edition_year").alias("edition_year"), "country", "grade", bad_year.alias("_bad"),
     )
-    state = kept.groupBy(*OWNS_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("grade").alias("n_graded"), F.min("grade").alias("grade")
+    state = typed.groupBy(*OWNS_KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("grade").alias("n_graded"), F.min("grade").alias("grade"),
+        F.max("_bad").alias("_bad"),
     )
     known = editions.select(*EDITION_KEY)
 
@@ -52,10 +56,18 @@ def start_owned_stream(
         spark = batch.sparkSession
         if log.committed(spark, batch_id):
             return
-        missing = batch.join(known, on=list(EDITION_KEY), how="left_anti").select(*OWNS_KEY).limit(1).collect()
-        if missing:
-            raise IntegrityError(f"owned row names no catalog edition: {missing[0].asDict()}")
-        log.commit(spark, batch_id, {"updates": batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))})
+        kept = batch.join(names, on="username", how="left_semi").persist()
+        try:
+            bad = kept.where(F.col("_bad")).select(*OWNS_KEY).limit(1).collect()
+            if bad:
+                raise IntegrityError(f"owned row has a year that is not an integer: {bad[0].asDict()}")
+            missing = kept.join(known, on=list(EDITION_KEY), how="left_anti").select(*OWNS_KEY).limit(1).collect()
+            if missing:
+                raise IntegrityError(f"owned row names no catalog edition: {missing[0].asDict()}")
+            updates = kept.drop("_bad").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            log.commit(spark, batch_id, {"updates": updates})
+        finally:
+            kept.unpersist()
 
     return (
         state.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)

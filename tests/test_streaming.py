@@ -97,3 +97,19 @@ def test_upload_stream_applies_uploads_whole_and_once(spark, scratch):
     batch, _ = UP.merge_uploads(cat.owns, cat.users, cat.editions, frame(spark, "upload_lines", good + bad + later))
     streamed = SU.merged_owns(spark, cat.owns, sink)
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
+
+
+def test_owned_stream_year_errors_only_for_known_members(spark, scratch):
+    f = feeds(spark)
+    cat = catalog(spark)
+    src = f"{scratch}/in"
+    rows = [tuple(r) for r in f["owned_feed"].collect()] + [("ghost", "Low Tide", "19x1", "1984", "UK", "Vinyl", "M")]
+    _arrive(spark, src, "owned_feed", rows, 0)
+    _run(SO.start_owned_stream, stream_table(spark, src, "owned_feed"), f["member_feed"], cat.editions,
+         f"{scratch}/sink", f"{scratch}/ckpt")
+    got = SO.owns_table(spark, f"{scratch}/sink")
+    assert got.exceptAll(cat.owns).count() == 0 and cat.owns.exceptAll(got).count() == 0
+    _arrive(spark, src, "owned_feed", [("noa", "Low Tide", "19x1", "1984", "UK", "Vinyl", "M")], 1)
+    with pytest.raises(StreamingQueryException):
+        _run(SO.start_owned_stream, stream_table(spark, src, "owned_feed"), f["member_feed"], cat.editions,
+             f"{scratch}/sink", f"{scratch}/ckpt")
