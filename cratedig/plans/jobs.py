@@ -21,7 +21,6 @@ from cratedig.operators import uploads as UP
 from cratedig.plans import load as L
 from cratedig.plans import script as P
 from cratedig.plans.catalog import Feeds, catalog_from_dir
-from cratedig.workspace import new_run_dir
 from cratedig.schema import EDITION_KEY, INPUT_SCHEMAS, Reference
 from cratedig.sources import snapshot as S
 from cratedig.sources.feeds import read_table
@@ -29,6 +28,7 @@ from cratedig.streaming import audit as SA
 from cratedig.streaming import owns as SO
 from cratedig.streaming import uploads as SU
 from cratedig.streaming.sources import stream_table
+from cratedig.workspace import new_run_dir
 
 # Standard report parameters.
 OWNER = "Amparo Villalba Roca"
@@ -268,9 +268,9 @@ def orphan_feed_rows(spark: SparkSession, base: str) -> DataFrame:
     """
     run = new_run_dir(spark, "orphan_feed_rows")
     members = read_table(spark, base, "member_feed")
-    for feed in ("owned_feed", "wish_feed"):
-        Q.orphan_rows(read_table(spark, base, feed), members).write.parquet(f"{run}/quarantine/{feed}")
-    kept = {f: spark.read.parquet(f"{run}/quarantine/{f}") for f in ("owned_feed", "wish_feed")}
+    feeds = ("owned_feed", "wish_feed")
+    S.write_tables({f: Q.orphan_rows(read_table(spark, base, f), members) for f in feeds}, f"{run}/quarantine")
+    kept = {f: spark.read.parquet(f"{run}/quarantine/{f}") for f in feeds}
     parts = [
         df.groupBy("username").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(f).alias("feed"), "username", "n_rows")
         for f, df in kept.items()
