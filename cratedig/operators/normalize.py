@@ -22,13 +22,14 @@ def typed_year(col: str, what: str | None = None):
 
 
 def album_rows(disc_feed: DataFrame) -> DataFrame:
-    """(album_id, title, release_year) of the album feed, years cast, repeats removed.
+    """(album_id, title, release_year) of the album feed, years cast.
 
     Track and edition rows join to this by album id. Exact repeats of the feed
-    would only repeat pairs that the builders collapse anyway, so they are
-    removed once here, before the join.
+    only repeat pairs that the builders collapse anyway, so they are not
+    removed here: that would cost a shuffle of the album feed whose
+    partitioning the join on album_id could not reuse.
     """
-    return disc_feed.select("album_id", "title", typed_year("release_year")).distinct()
+    return disc_feed.select("album_id", "title", typed_year("release_year"))
 
 
 def build_bands(disc_feed: DataFrame) -> DataFrame:
