@@ -72,30 +72,50 @@ def _rename(df: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def update_cascade(users: DataFrame, owns: DataFrame, wants: DataFrame, requests: DataFrame):
-    """(report, renamed users, renamed owns, renamed wants, collisions).
+def rename_report(renamed_users: DataFrame, owns: DataFrame, wants: DataFrame) -> DataFrame:
+    """(username, old_username, full_name, email, n_owns, n_wants) per user, counting owns and wants by `username`.
 
-    All renames apply at once from the old names, so a chain a->b, b->c does
-    not compose. `collisions` lists usernames two users would end up sharing;
-    the caller must refuse the batch if it is not empty.
+    `renamed_users` carries both names; `owns` and `wants` are keyed by the
+    names in its username column (before or after renaming, consistently).
     """
-    mapping = rename_mapping(requests, users)
-    renamed_users = users.join(mapping, on="username", how="left").select(
-        F.coalesce("new_username", "username").alias("username"),
-        F.col("username").alias("old_username"), "full_name", "email", "password",
-    )
-    collisions = renamed_users.groupBy("username").agg(F.count(F.lit(1)).alias("n_users")).where(F.col("n_users") > 1)
     n_owns = owns.groupBy("username").agg(F.count(F.lit(1)).alias("n_owns"))
     n_wants = wants.groupBy("username").agg(F.count(F.lit(1)).alias("n_wants"))
-    report = (
-        renamed_users.join(n_owns.withColumnRenamed("username", "old_username"), on="old_username", how="left")
-        .join(n_wants.withColumnRenamed("username", "old_username"), on="old_username", how="left")
+    return (
+        renamed_users.join(n_owns, on="username", how="left")
+        .join(n_wants, on="username", how="left")
         .select(
             "username", "old_username", "full_name", "email",
             F.coalesce("n_owns", F.lit(0)).cast("bigint").alias("n_owns"),
             F.coalesce("n_wants", F.lit(0)).cast("bigint").alias("n_wants"),
         )
     )
+
+
+def renamed(users: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Users with the new username of `mapping` applied and the former one kept as old_username."""
+    return users.join(mapping, on="username", how="left").select(
+        F.coalesce("new_username", "username").alias("username"),
+        F.col("username").alias("old_username"), "full_name", "email", "password",
+    )
+
+
+def update_cascade(users: DataFrame, owns: DataFrame, wants: DataFrame, requests: DataFrame):
+    """(report, renamed users, renamed owns, renamed wants, collisions).
+
+    All renames apply at once from the old names, so a chain a->b, b->c does
+    not compose. `collisions` lists usernames two users would end up sharing;
+    the caller must refuse the batch if it is not empty.
+    """
+    mapping = rename_mapping(requests, users)
+    renamed_users = renamed(users, mapping)
+    collisions = renamed_users.groupBy("username").agg(F.count(F.lit(1)).alias("n_users")).where(F.col("n_users") > 1)
+    old_keyed = renamed_users.select(
+        F.col("old_username").alias("username"), F.col("username").alias("old_username"), "full_name", "email"
+    )
+    report = rename_report(old_keyed, owns, wants).select(
+        F.col("old_username").alias("username"), F.col("username").alias("old_username"),
+        "full_name", "email", "n_owns", "n_wants",
+    )
     users_out = renamed_users.select("username", "full_name", "email", "password")
     return report, users_out, _rename(owns, mapping), _rename(wants, mapping), collisions
 

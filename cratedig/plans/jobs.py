@@ -356,21 +356,26 @@ def delete_restrict(spark: SparkSession, base: str) -> DataFrame:
 def update_cascade(spark: SparkSession, base: str) -> DataFrame:
     """Rename accounts on request and carry the names into owns and wants, all at once.
 
-    users, owns and wants are published together as one snapshot under <run>;
-    a username collision refuses the batch and writes nothing.
+    users, owns and wants are published together as one snapshot under <run>,
+    with the list of (username, old_username); the report is computed from the
+    written tables. A username collision refuses the batch and writes nothing.
     """
     run = new_run_dir(spark, "update_cascade")
     cat = catalog_from_dir(spark, base)
-    report, users, owns, wants, collisions = AC.update_cascade(
-        cat.users, cat.owns, cat.wants, read_table(spark, base, "account_requests")
-    )
+    requests = read_table(spark, base, "account_requests")
+    _, users, owns, wants, collisions = AC.update_cascade(cat.users, cat.owns, cat.wants, requests)
     clash = collisions.limit(1).collect()
     if clash:
         raise AC.BatchRefused(f"renames would give two users one username: {clash[0].username}")
+    names = AC.renamed(cat.users, AC.rename_mapping(requests, cat.users)).select("username", "old_username")
     path = S.new_snapshot_path(f"{run}/catalog")
-    S.write_tables({"users": users, "owns": owns, "wants": wants}, path)
-    S.publish(spark, path, {"tables": ["users", "owns", "wants"]})
-    return report
+    S.write_tables({"users": users, "owns": owns, "wants": wants, "renames": names}, path)
+    S.publish(spark, path, {"tables": ["users", "owns", "wants", "renames"]})
+    written = S.read_snapshot(spark, path)
+    people = written["renames"].join(written["users"], on="username", how="inner").select(
+        "username", "old_username", "full_name", "email"
+    )
+    return AC.rename_report(people, written["owns"], written["wants"])
 
 
 # Streams -----------------------------------------------------------------------
