@@ -91,7 +91,7 @@ def mark(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str
         shared = spark.sparkContext.broadcast(index)
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in T.slices(batches, at):
                 yield _scan(batch, at, shared.value)
 
         marked = marked.mapInArrow(scan, schema)

@@ -131,7 +131,7 @@ def add_language(docs: DataFrame, model: LanguageModel, text: str = "text", name
     schema = docs.withColumns({names[0]: F.lit(""), names[1]: F.lit(0.0)}).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in T.slices(batches, at):
             lang, score = shared.value.predict(batch.column(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lang, pa.string()), pa.array(score)], names=[*batch.schema.names, *names])
 

@@ -148,7 +148,7 @@ def add_fingerprint(docs: DataFrame, id_column: str, text: str, shingle: int = S
     """(id, fingerprint) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in T.slices(batches, 1):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fingerprints(batch.column(1), shingle).view(np.int64))], names=["id", "fingerprint"])
 
     return docs.select(F.col(f"`{id_column}`").cast("long"), f"`{text}`").mapInArrow(run, "id long, fingerprint long")

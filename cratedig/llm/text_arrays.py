@@ -2,16 +2,18 @@
 
 Texts stay UTF-8 bytes. The separators used here are all ASCII, and no byte of a
 multi-byte character is ASCII, so splitting bytes splits characters correctly.
-Working memory is bounded by one Arrow batch, however many words a text has.
+Passes take a few megabytes of text at a time (`slices`), or one text if it is longer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _STEP = 1 << 17
 _BASE = 0x9E3779B97F4A7C17
@@ -60,6 +62,17 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def slices(batches: Iterable[pa.RecordBatch], at: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most about `most` bytes of text in column `at`, or one row."""
+    for batch in batches:
+        ends, row = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy()), 0
+        while row < len(batch):
+            before = ends[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(row, end - row)
+            row = end
+
+
 def find_words(column: pa.Array | pa.ChunkedArray, member: np.ndarray, lower: bool) -> Words:
     """Every longest run of `member` bytes inside one text, after lower-casing A-Z if asked."""
     data, bounds = text_bytes(column)
