@@ -40,12 +40,7 @@ _STEP = 1 << 16
 def fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
     """The fingerprint of each text as an unsigned 64-bit number."""
     words = T.find_words(texts, T.NOT_SPACE, lower=True)
-    sizes, first = words.ends - words.starts, words.first
-    begin = np.concatenate([[0], np.cumsum(sizes + 1)])
-    joined = np.full(begin[-1], 0x20, np.uint8)
-    positions = np.arange(int(sizes.sum()))
-    before = np.concatenate([[0], np.cumsum(sizes)[:-1]]) if len(sizes) else sizes
-    joined[positions + np.repeat(begin[:-1] - before, sizes)] = words.data[positions + np.repeat(words.starts - before, sizes)]
+    (joined, begin), first = words.joined(), words.first
     counts = np.diff(first)
     n = np.where(counts == 0, 0, np.maximum(counts - shingle + 1, 1))
     text = np.repeat(np.arange(len(n)), n)

@@ -49,6 +49,15 @@ class Words:
         data = self.data
         return b" ".join(data[s:e].tobytes() for s, e in zip(self.starts[a:b], self.ends[a:b]))
 
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """All words, each followed by one space, and where each begins, with the end last."""
+        sizes = self.ends - self.starts
+        begin = np.concatenate([[0], np.cumsum(sizes + 1)])
+        out, before = np.full(begin[-1], 0x20, np.uint8), np.cumsum(sizes) - sizes
+        at = np.arange(int(sizes.sum()))
+        out[at + np.repeat(begin[:-1] - before, sizes)] = self.data[at + np.repeat(self.starts - before, sizes)]
+        return out, begin
+
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each begins, with the end last. Null is empty."""
