@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from cratedig.llm import text_arrays as T
 from cratedig.llm import tokens
 from cratedig.operators.sequence import with_sequence
+from cratedig.workspace import shared_dir
 
 LENGTH = 2048
 END = 0
@@ -94,6 +95,9 @@ def plan(counts: dict[int, int], length: int = LENGTH) -> list[tuple[int, int, i
 def pack(cut: DataFrame, length: int = LENGTH) -> DataFrame:
     """`pieces` with sequence_id and offset: each sequence is filled without gaps from offset 0."""
     spark = cut.sparkSession
+    shared_dir(spark)
+    # Written, as sorting reads its input three times and must not encode the texts again.
+    cut = cut.checkpoint()
     ordered = with_sequence(cut.withColumn("rank", -F.col("length")), ["rank"], start=0, id_col="rank_id")
     # At most `length` rows, however many documents there are.
     counts = {r.length: r.n for r in ordered.groupBy("length").agg(F.count("*").alias("n")).collect()}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -24,7 +24,7 @@ from cratedig.llm import text_arrays as T
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _VISIBLE = T.byte_table(bytes(range(0x21, 0x7F)))
 #: Segments whose ids a worker remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -43,16 +43,21 @@ class Encoder:
     """A byte-level BPE tokenizer, read from its JSON text."""
 
     def __init__(self, definition: str):
-        # Spark already runs a worker for each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.definition = definition
         self.known: dict[bytes, list[int]] = {}
         parts = json.loads(definition)
         self.special = [t["content"].encode() for t in parts["added_tokens"]]
         self.fast = self._fast(parts["model"])
 
+    @cached_property
+    def tokenizer(self):
+        """The tokenizer's own library, loaded when a text needs it."""
+        # Spark already runs a worker for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.definition)
+
     def _fast(self, model: dict) -> tiktoken.Encoding | None:
         """The same vocabulary in the library that is quicker with single words, if ids follow the order of merges."""
         letters, special = _byte_letters(), {s.decode() for s in self.special}
