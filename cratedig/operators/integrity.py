@@ -84,7 +84,7 @@ def conflict_summary(table: str, conflicts: DataFrame) -> DataFrame:
 
 def orphans(child: DataFrame, parent: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Child rows whose referenced columns match no parent row."""
-    return child.join(parent.select(*columns).distinct(), on=list(columns), how="left_anti")
+    return child.join(parent.select(*columns), on=list(columns), how="left_anti")
 
 
 def reference_orphans(cat, refs: Iterable[Reference] = REFERENCES) -> dict[Reference, DataFrame]:
@@ -112,7 +112,7 @@ def orphan_table(found: dict[Reference, DataFrame]) -> DataFrame:
     for ref, rows in found.items():
         part = rows.select(
             F.lit(ref.child).alias("child_table"), F.lit(ref.parent).alias("parent_table"),
-            F.to_json(F.struct(*rows.columns)).alias("row"),
+            F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row"),
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -49,14 +49,3 @@ def report_row_counts(reports: dict[str, DataFrame]) -> DataFrame:
         part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report_name"), "n_rows")
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def _count_of(sql: str) -> str:
-    return f"(SELECT count(*) FROM ({sql}))"
-
-
-# Oracle SQL (DuckDB dialect): the row count of each standard report.
-RUN_CATALOG_SCRIPT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, {_count_of(getattr(R, name.upper() + '_SQL'))} AS n_rows"
-    for name, _ in STANDARD_REPORTS
-)
