@@ -1,8 +1,8 @@
 """Account requests applied in bulk: closing accounts (restricted delete) and renaming them (cascaded update).
 
 Both act on a whole batch of requests at once and either apply all of it or
-none. Owned and wanted rows are counted per requested user after a semi-join
-to the batch, so only the batch's rows are aggregated.
+none. Owned and wanted rows are counted per user before they meet the batch, so
+an account with very many rows joins as one row.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.operators.normalize import CATALOG_SQL
+from cratedig.operators.relational import salted_join
+from cratedig.schema import ALBUM_KEY
 
 
 class BatchRefused(RuntimeError):
@@ -18,7 +20,7 @@ class BatchRefused(RuntimeError):
 
 
 def _counts(df: DataFrame, users: DataFrame, name: str) -> DataFrame:
-    return df.join(users, on="username", how="left_semi").groupBy("username").agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy("username").agg(F.count(F.lit(1)).alias(name)).join(users, on="username", how="left_semi")
 
 
 def close_batch(requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def rename_mapping(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 def _rename(df: DataFrame, mapping: DataFrame) -> DataFrame:
     cols = df.columns
-    return df.join(mapping, on="username", how="left").select(
+    return salted_join(df, mapping, ["username"], ALBUM_KEY, "left").select(
         *[F.coalesce("new_username", "username").alias("username") if c == "username" else F.col(c) for c in cols]
     )
 

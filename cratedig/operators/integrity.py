@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.operators.normalize import CATALOG_SQL
-from cratedig.schema import CATALOG_TABLES, REFERENCES, Reference
+from cratedig.operators.relational import salted_join
+from cratedig.schema import ALBUM_KEY, CATALOG_TABLES, REFERENCES, Reference
 
 
 class IntegrityError(RuntimeError):
@@ -84,7 +85,10 @@ def conflict_summary(table: str, conflicts: DataFrame) -> DataFrame:
 
 def orphans(child: DataFrame, parent: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Child rows whose referenced columns match no parent row."""
-    return child.join(parent.select(*columns), on=list(columns), how="left_anti")
+    keys = parent.select(*columns)
+    if list(columns) == ["username"]:  # one account can hold a large share of the child's rows
+        return salted_join(child, keys, columns, ALBUM_KEY, "left_anti")
+    return child.join(keys, on=list(columns), how="left_anti")
 
 
 def reference_orphans(cat, refs: Iterable[Reference] = REFERENCES) -> dict[Reference, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.functions import duration_seconds, genre_tokens, min_nulls_first, strict_int
-from cratedig.operators.relational import distinct_on
+from cratedig.operators.relational import distinct_on, salted_join
 from cratedig.schema import ALBUM_KEY, EDITION_KEY
 
 
@@ -90,13 +90,14 @@ def build_users(member_feed: DataFrame) -> DataFrame:
 
 
 def member_names(member_feed: DataFrame) -> DataFrame:
-    """Distinct usernames of the member feed, the membership test of owns and wants."""
-    return member_feed.select("username").where(F.col("username").isNotNull()).distinct()
+    """Usernames of the member feed, the membership test of owns and wants; repeats do not matter to it."""
+    return member_feed.select("username").where(F.col("username").isNotNull())
 
 
 def owned_rows(owned_feed: DataFrame, member_feed: DataFrame) -> DataFrame:
     """Owned rows of known members with both years cast, before choosing one per key."""
-    return owned_feed.join(member_names(member_feed), on="username", how="left_semi").select(
+    known = salted_join(owned_feed, member_names(member_feed), ["username"], ["title", "edition_year"], "left_semi")
+    return known.select(
         "username", "title", typed_year("release_year"), "format", typed_year("edition_year"), "country", "grade"
     )
 
@@ -117,7 +118,7 @@ def build_owns(owned_feed: DataFrame, member_feed: DataFrame) -> DataFrame:
 def build_wants(wish_feed: DataFrame, member_feed: DataFrame) -> DataFrame:
     """Distinct (title, release_year, username) wished by known members."""
     return (
-        wish_feed.join(member_names(member_feed), on="username", how="left_semi")
+        salted_join(wish_feed, member_names(member_feed), ["username"], ["title", "release_year"], "left_semi")
         .select("title", typed_year("release_year"), "username")
         .distinct()
     )

@@ -16,6 +16,34 @@ from pyspark.sql import functions as F
 from cratedig.workspace import shared_dir
 
 
+SALTS = 16
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when Spark's size estimate of the frame is within the session's broadcast limit."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner", salts: int = SALTS
+) -> DataFrame:
+    """left.join(right, on, how) for keys that may hold a large share of the rows of `left`.
+
+    A right side within the broadcast limit is joined where the left rows lie. A
+    larger one is repeated once per salt, and the left rows of a key are dealt over
+    the salts by a hash of their `spread` columns, so no key meets in one task.
+    Every left row has one salt, so inner, left, left_semi and left_anti joins give
+    the same rows either way. Left rows that agree in `on` and `spread` stay together.
+    """
+    on = list(on)
+    if fits_broadcast(right):
+        return left.join(right, on=on, how=how)
+    dealt = left.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copies.hint("merge"), on=[*on, "_salt"], how=how).drop("_salt")
+
+
 def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the row whose `order` tuple is smallest.
 

@@ -7,6 +7,8 @@ report parameters; pass others by keyword.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -278,15 +280,18 @@ def orphan_feed_rows(spark: SparkSession, base: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def load_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """Load the six feeds into a new published catalog snapshot; one row per table with its row count."""
-    result = L.load_catalog(spark, Feeds.from_dir(spark, base), new_run_dir(spark, "catalog"))
+def load_catalog(spark: SparkSession, base: str, catalog: str | None = None) -> DataFrame:
+    """Load the six feeds into a new published snapshot under `catalog`; one row per table with its row count.
+
+    With no location given the snapshot goes to a new run folder.
+    """
+    result = L.load_catalog(spark, Feeds.from_dir(spark, base), catalog or new_run_dir(spark, "catalog"))
     return result.as_frame(spark)
 
 
-def run_catalog_script(spark: SparkSession, base: str) -> DataFrame:
-    """Load the catalog, then the twelve standard reports; one row per report with its row count."""
-    _, reports = P.run_catalog_script(spark, Feeds.from_dir(spark, base), new_run_dir(spark, "catalog"))
+def run_catalog_script(spark: SparkSession, base: str, catalog: str | None = None) -> DataFrame:
+    """Load the catalog, then write the twelve standard reports beside it; one row per report with its row count."""
+    _, reports = P.run_catalog_script(spark, Feeds.from_dir(spark, base), catalog or new_run_dir(spark, "catalog"))
     return P.report_row_counts(reports)
 
 
@@ -320,16 +325,16 @@ def parse_uploads(spark: SparkSession, base: str) -> DataFrame:
 def merge_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Owns after upserting every accepted upload; rejected uploads go to <run>/rejected_uploads.
 
-    The rejections are written first and read back, so the merge only removes
-    rejected uploads and does not validate against the editions a second time.
+    The files are parsed and validated once, into <run>/judged_lines; rejections and
+    the merge both start from there.
     """
     run = new_run_dir(spark, "merge_uploads")
     cat = catalog_from_dir(spark, base)
-    parsed = UP.parse_uploads(read_table(spark, base, "upload_lines"))
-    typed = UP.typed_rows(parsed[0], cat.users)
-    UP.rejected_uploads(parsed, typed, cat.editions).write.parquet(f"{run}/rejected_uploads")
+    UP.judged_lines(read_table(spark, base, "upload_lines"), cat.users, cat.editions).write.parquet(f"{run}/judged_lines")
+    judged = spark.read.parquet(f"{run}/judged_lines")
+    UP.rejected_uploads(judged).write.parquet(f"{run}/rejected_uploads")
     rejected = spark.read.parquet(f"{run}/rejected_uploads")
-    merged = UP.merge_into_owns(cat.owns, UP.latest_per_key(UP.accepted_rows(typed, rejected)))
+    merged = UP.merge_into_owns(cat.owns, UP.latest_per_key(UP.accepted_rows(judged, rejected)))
     merged.write.parquet(f"{run}/owns")
     return spark.read.parquet(f"{run}/owns")
 
@@ -379,56 +384,58 @@ def update_cascade(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Streams -----------------------------------------------------------------------
+#
+# Each takes `run`, the folder of its sink and progress. A job started again with the
+# folder of a stopped one goes on where that stopped; without one it starts afresh.
 
-def _run_stream(start, spark: SparkSession, job: str, run: str | None = None):
-    run = run or new_run_dir(spark, job)
+def _run_stream(start, run: str) -> str:
     query = start(f"{run}/sink", f"{run}/checkpoint")
     query.awaitTermination()
     return f"{run}/sink"
 
 
 def _fixed(spark: SparkSession, run: str, name: str, df: DataFrame) -> DataFrame:
-    """Write a fixed table joined by every micro-batch once, so batches read it instead of rebuilding it."""
-    df.write.parquet(f"{run}/fixed/{name}")
-    return spark.read.parquet(f"{run}/fixed/{name}")
+    """A table joined by every micro-batch: written once per run folder, and the same after a restart."""
+    marker = f"{run}/fixed/{name}.txt"
+    path = S.read_text(spark, marker)
+    if path is None:
+        path = f"{run}/fixed/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        S.write_text(spark, marker, path)
+    return spark.read.parquet(path)
 
 
-def audit_stream(spark: SparkSession, base: str) -> DataFrame:
+def audit_stream(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """The audit log built by streaming the change records in arrival order."""
     changes = stream_table(spark, base, "audit_changes")
-    sink = _run_stream(lambda s, c: SA.start_audit_stream(changes, s, c), spark, "audit_stream")
+    sink = _run_stream(lambda s, c: SA.start_audit_stream(changes, s, c), run or new_run_dir(spark, "audit_stream"))
     return SA.audit_log(spark, sink)
 
 
-def audit_daily_activity(spark: SparkSession, base: str) -> DataFrame:
+def audit_daily_activity(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Valid change records per (date, table, operation), counted by a stream."""
     changes = stream_table(spark, base, "audit_changes")
-    sink = _run_stream(lambda s, c: SA.start_daily_activity(changes, s, c), spark, "audit_daily_activity")
-    return SA.daily_activity(spark, sink)
+    run = run or new_run_dir(spark, "audit_daily_activity")
+    return SA.daily_activity(spark, _run_stream(lambda s, c: SA.start_daily_activity(changes, s, c), run))
 
 
-def owned_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
+def owned_stream_upsert(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Owns built by streaming the owned-copy rows against fixed members and editions."""
-    run = new_run_dir(spark, "owned_stream_upsert")
+    run = run or new_run_dir(spark, "owned_stream_upsert")
     owned = stream_table(spark, base, "owned_feed")
-    members = _fixed(spark, run, "members", N.member_names(read_table(spark, base, "member_feed")))
+    members = _fixed(spark, run, "members", N.member_names(read_table(spark, base, "member_feed")).distinct())
     editions = _fixed(
         spark, run, "editions", N.build_editions(read_table(spark, base, "edition_feed"), read_table(spark, base, "disc_feed"))
     )
-    sink = _run_stream(
-        lambda s, c: SO.start_owned_stream(owned, members, editions, s, c), spark, "owned_stream_upsert", run
-    )
-    return SO.owns_table(spark, sink)
+    return SO.owns_table(spark, _run_stream(lambda s, c: SO.start_owned_stream(owned, members, editions, s, c), run))
 
 
-def upload_stream_merge(spark: SparkSession, base: str) -> DataFrame:
+def upload_stream_merge(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Owns after streaming the upload files into it as they arrive."""
-    run = new_run_dir(spark, "upload_stream_merge")
+    run = run or new_run_dir(spark, "upload_stream_merge")
     cat = catalog_from_dir(spark, base)
     users = _fixed(spark, run, "users", cat.users.select("username"))
     editions = _fixed(spark, run, "editions", cat.editions)
     lines = stream_table(spark, base, "upload_lines")
-    sink = _run_stream(
-        lambda s, c: SU.start_upload_stream(lines, users, editions, s, c), spark, "upload_stream_merge", run
-    )
+    sink = _run_stream(lambda s, c: SU.start_upload_stream(lines, users, editions, s, c), run)
     return SU.merged_owns(spark, cat.owns, sink)

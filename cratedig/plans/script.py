@@ -34,16 +34,22 @@ STANDARD_REPORTS: tuple[tuple[str, Callable], ...] = (
 def run_catalog_script(spark: SparkSession, feeds: Feeds, root: str) -> tuple[LoadResult, dict[str, DataFrame]]:
     """Load the catalog (raising if the load fails), then the reports on the published snapshot.
 
-    Reports are returned in script order as lazy DataFrames; no report runs
-    unless the load has published.
+    Each report is written to <root>/reports/<snapshot>/<report>, one after the other
+    in script order, and returned as read from there; no report runs unless the load
+    has published.
     """
     loaded = load_catalog(spark, feeds, root)
     cat = published_catalog(spark, loaded.path)
-    return loaded, {name: make(cat) for name, make in STANDARD_REPORTS}
+    folder = f"{root.rstrip('/')}/reports/{loaded.path.rsplit('/', 1)[-1]}"
+    written = {}
+    for name, make in STANDARD_REPORTS:
+        make(cat).write.parquet(f"{folder}/{name}")
+        written[name] = spark.read.parquet(f"{folder}/{name}")
+    return loaded, written
 
 
 def report_row_counts(reports: dict[str, DataFrame]) -> DataFrame:
-    """(report_name, n_rows) of every report, computed in one job."""
+    """(report_name, n_rows) of every written report, counted in one job."""
     out = None
     for name, df in reports.items():
         part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report_name"), "n_rows")

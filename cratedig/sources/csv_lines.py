@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 RAW_FIELD = r'(?:[^;"]++|"(?:[^"]++|"")*+")*+'
 QUOTED_SECTION = r'"((?:[^"]++|"")*+)"'
 NULL_TEXT = "NULL"
+BLANK_LINE = r"^[\x00-\x20]*\z"
 
 
 def raw_fields(line: Column) -> Column:
@@ -52,7 +53,9 @@ def read_loader_csv(spark: SparkSession, path: str, schema: StructType, strict:
 
     Whole lines are read by the CSV source with quoting off and a separator
     that never occurs (so its per-file header skipping applies), then split
-    here. With strict=True a malformed line fails the read.
+    here. That source leaves out blank lines, so a second look at the plain lines
+    finds them. With strict=True a malformed line fails the read; a blank one is
+    malformed.
     """
     lines = (
         spark.read.option("header", True).option("sep", "\u0001").option("quote", "")
@@ -60,10 +63,14 @@ def read_loader_csv(spark: SparkSession, path: str, schema: StructType, strict:
         .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8")
         .schema("line string").csv(path)
     )
+    blank = spark.read.text(path).where(F.col("value").rlike(BLANK_LINE))
+    if strict:
+        blank = blank.where(F.raise_error(F.lit("malformed feed line: a blank line")).isNotNull())
+    lines = lines.where(F.col("line").isNotNull()).unionByName(blank.select(F.col("value").alias("line")))
     ok, values = split_line(F.col("line"), len(schema.fields))
     cols = [v.alias(f.name) for v, f in zip(values, schema.fields)]
     if strict:
         bad = F.concat(F.lit("malformed feed line: "), F.col("line"))
         cols = [F.when(~ok, F.raise_error(bad)).otherwise(c).alias(f.name) for c, f in zip(cols, schema.fields)]
-        return lines.where(F.col("line").isNotNull()).select(*cols)
-    return lines.where(F.col("line").isNotNull()).select(ok.alias("well_formed"), *cols)
+        return lines.select(*cols)
+    return lines.select(ok.alias("well_formed"), *cols)

@@ -9,7 +9,6 @@ never seen; a rerun writes a fresh folder instead of repairing an old one.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -23,46 +22,35 @@ class SnapshotNotPublished(RuntimeError):
     """The folder holds no completion marker."""
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path.removeprefix("file:")
-    return None if "://" in path else path
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) as Spark resolves the path, so both see the same storage."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file on the driver, on local or Hadoop-compatible storage."""
-    local = _local(path)
-    if local is not None:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with open(local, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        return
-    fs, jpath = _hadoop_fs(spark, path)
-    out = fs.create(jpath, False)
+    """Write a small text file, whole or not at all: it is renamed into place once complete."""
+    fs, target = hadoop_path(spark, path)
+    _, unfinished = hadoop_path(spark, f"{target.getParent()}/.{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unfinished, target):
+        raise OSError(f"could not write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    local = _local(path)
-    if local is not None:
-        if not os.path.exists(local):
-            return None
-        with open(local, encoding="utf-8") as fh:
-            return fh.read()
-    fs, jpath = _hadoop_fs(spark, path)
+    """The text of a small file, or None if there is no such file."""
+    fs, jpath = hadoop_path(spark, path)
     if not fs.exists(jpath):
         return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def new_snapshot_path(root: str) -> str:

@@ -2,7 +2,7 @@
 
 audit_stream numbers valid records in arrival order: each micro-batch is
 sorted by (received_at, ts, table_name, operation, actor) and numbered after
-all earlier batches, whose sizes the commit markers record. Invalid records
+all earlier batches; each commit marker records the last id given. Invalid records
 are quarantined per batch with the rule they break.
 
 daily_activity keeps one state row per (date, table, operation) with no
@@ -20,10 +20,11 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from cratedig.operators.audit import AUDIT_VALID_CONDITION, number_changes, split_changes
 from cratedig.schema import AUDIT_CHANGES_SCHEMA, AUDIT_LOG_SCHEMA
-from cratedig.streaming.batch_log import BatchLog
+from cratedig.streaming.batch_log import BatchLog, TableLog
 
 ARRIVAL_ORDER = ("received_at", "ts", "table_name", "operation", "actor")
 QUARANTINE_SCHEMA = StructType(AUDIT_CHANGES_SCHEMA.fields + [StructField("failed_rule", StringType(), True)])
+DAILY_KEY = ("change_date", "table_name", "operation")
 DAILY_SCHEMA = StructType(
     [
         StructField("change_date", DateType(), True),
@@ -42,11 +43,11 @@ def start_audit_stream(changes: DataFrame, sink_root: str, checkpoint: str, trig
         spark = batch.sparkSession
         if log.committed(spark, batch_id):
             return
-        start = 1 + sum(c["meta"].get("n_valid", 0) for c in log.commits(spark) if c["batch_id"] < batch_id)
+        last_id = log.meta_before(spark, batch_id).get("last_id", 0)
         valid, quarantined = split_changes(batch)
         n_valid = valid.count()
-        rows = number_changes(valid, start, ARRIVAL_ORDER)
-        log.commit(spark, batch_id, {"audit_log": rows, "quarantine": quarantined}, {"n_valid": n_valid})
+        rows = number_changes(valid, last_id + 1, ARRIVAL_ORDER)
+        log.commit(spark, batch_id, {"audit_log": rows, "quarantine": quarantined}, {"last_id": last_id + n_valid})
 
     return (
         changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -60,7 +61,7 @@ def audit_log(spark: SparkSession, sink_root: str) -> DataFrame:
 
 def start_daily_activity(changes: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the running count of valid change records per (date, table, operation)."""
-    log = BatchLog(sink_root)
+    log = TableLog(sink_root, DAILY_KEY, DAILY_SCHEMA)
     valid, _ = split_changes(changes)
     counts = valid.groupBy(F.to_date("ts").alias("change_date"), "table_name", "operation").agg(
         F.count(F.lit(1)).alias("n_changes")
@@ -69,7 +70,7 @@ def start_daily_activity(changes: DataFrame, sink_root: str, checkpoint: str, tr
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if not log.committed(spark, batch_id):
-            log.commit(spark, batch_id, {"updates": batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))})
+            log.upsert(spark, batch_id, batch)
 
     return (
         counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -79,10 +80,7 @@ def start_daily_activity(changes: DataFrame, sink_root: str, checkpoint: str, tr
 
 def daily_activity(spark: SparkSession, sink_root: str) -> DataFrame:
     """The current counts: the latest committed row of each group."""
-    schema = StructType(DAILY_SCHEMA.fields + [StructField("batch_id", LongType(), True)])
-    updates = BatchLog(sink_root).read(spark, "updates", schema)
-    key = ["change_date", "table_name", "operation"]
-    return updates.groupBy(*key).agg(F.max_by("n_changes", "batch_id").alias("n_changes"))
+    return TableLog(sink_root, DAILY_KEY, DAILY_SCHEMA).table(spark)
 
 
 # Oracle SQL (DuckDB dialect, over audit_changes) for the final stream results.

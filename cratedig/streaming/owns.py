@@ -4,9 +4,8 @@ The stateful part only groups: each owned-edition key keeps its row count,
 graded-row count, smallest grade and whether any of its rows had a year that
 is not an integer. Membership and the catalog editions are checked per batch
 inside foreachBatch, on the keys the batch changed: those are batch queries,
-so adaptive execution sizes and skew-splits the join to the members (a
-stateful query itself runs without it, and a hot account would otherwise meet
-in one task). A kept key with a bad year, or one naming no catalog edition,
+so a hot account is spread over many tasks there (a stateful query itself
+runs without adaptive execution). A kept key with a bad year, or one naming no catalog edition,
 stops the stream with an error.
 """
 
@@ -18,13 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cratedig.operators.integrity import IntegrityError
+from cratedig.operators.relational import salted_join
 from cratedig.schema import CATALOG_TABLES, EDITION_KEY
-from cratedig.streaming.batch_log import BatchLog
+from cratedig.streaming.batch_log import TableLog
 
 OWNS_KEY = ["username", *EDITION_KEY]
 STATE_SCHEMA = StructType(
     CATALOG_TABLES["owns"].schema.fields
-    + [StructField("n_rows", LongType(), True), StructField("n_graded", LongType(), True), StructField("batch_id", LongType(), True)]
+    + [StructField("n_rows", LongType(), True), StructField("n_graded", LongType(), True)]
 )
 
 
@@ -37,7 +37,7 @@ def start_owned_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the owns stream; `members` is any frame with a username column (the member feed or its names)."""
-    log = BatchLog(sink_root)
+    log = TableLog(sink_root, OWNS_KEY, STATE_SCHEMA)
     names = members.select("username").where(F.col("username").isNotNull())
     bad_year = (F.col("release_year").isNotNull() & _year("release_year").isNull()) | (
         F.col("edition_year").isNotNull() & _year("edition_year").isNull()
@@ -56,7 +56,7 @@ def start_owned_stream(
         spark = batch.sparkSession
         if log.committed(spark, batch_id):
             return
-        kept = batch.join(names, on="username", how="left_semi").persist()
+        kept = salted_join(batch, names, ["username"], EDITION_KEY, "left_semi").persist()
         try:
             bad = kept.where(F.col("_bad")).select(*OWNS_KEY).limit(1).collect()
             if bad:
@@ -64,8 +64,7 @@ def start_owned_stream(
             missing = kept.join(known, on=list(EDITION_KEY), how="left_anti").select(*OWNS_KEY).limit(1).collect()
             if missing:
                 raise IntegrityError(f"owned row names no catalog edition: {missing[0].asDict()}")
-            updates = kept.drop("_bad").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            log.commit(spark, batch_id, {"updates": updates})
+            log.upsert(spark, batch_id, kept)
         finally:
             kept.unpersist()
 
@@ -77,9 +76,6 @@ def start_owned_stream(
 
 def owns_table(spark: SparkSession, sink_root: str) -> DataFrame:
     """Current owns: the latest committed state of each key."""
-    updates = BatchLog(sink_root).read(spark, "updates", STATE_SCHEMA)
-    latest = updates.groupBy(*OWNS_KEY).agg(
-        F.max_by(F.struct("n_rows", "n_graded", "grade"), "batch_id").alias("_s")
-    )
-    grade = F.when(F.col("_s.n_graded") < F.col("_s.n_rows"), F.lit(None)).otherwise(F.col("_s.grade"))
+    latest = TableLog(sink_root, OWNS_KEY, STATE_SCHEMA).table(spark)
+    grade = F.when(F.col("n_graded") < F.col("n_rows"), F.lit(None)).otherwise(F.col("grade"))
     return latest.select(*OWNS_KEY, grade.alias("grade"))

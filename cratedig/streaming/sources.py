@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cratedig.schema import INPUT_SCHEMAS
+from cratedig.sources.snapshot import hadoop_path
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,7 +18,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{base.rstrip('/')}/{name}.parquet"
-    local = path.removeprefix("file:")
-    if "://" not in path and not os.path.isdir(local) and os.path.exists(local):
+    fs, jpath = hadoop_path(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
     return reader.parquet(path)

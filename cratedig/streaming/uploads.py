@@ -1,6 +1,6 @@
 """Upload files merged into owns as they arrive.
 
-Each micro-batch holds whole uploads. The batch is parsed and validated per
+Each micro-batch holds whole uploads. The batch is parsed once and validated per
 upload against the fixed catalog users and editions, and its accepted rows
 (with their upload_id and line_no) and its rejections are committed together,
 so an upload is applied atomically and never twice. The merged owns table is
@@ -35,9 +35,9 @@ def start_upload_stream(
         spark = batch.sparkSession
         if log.committed(spark, batch_id):
             return
-        parsed, malformed = UP.parse_uploads(batch)
-        accepted, invalid = UP.validate_uploads(parsed, users, editions)
-        rejected = malformed.selectExpr("upload_id", "'malformed_line' AS reason").unionByName(invalid)
+        judged = spark.read.parquet(log.write("judged", batch_id, UP.judged_lines(batch, users, editions)))
+        rejected = UP.rejected_uploads(judged)
+        accepted = UP.accepted_rows(judged, rejected)
         log.commit(spark, batch_id, {"accepted": accepted.select(*ACCEPTED_SCHEMA.names), "rejected": rejected})
 
     return (

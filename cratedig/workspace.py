@@ -7,7 +7,6 @@ sub-folder, so reruns never overwrite or delete earlier output.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -32,8 +31,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of `job` under the shared directory."""
-    path = f"{shared_dir(spark)}/cratedig/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The name of a new folder for one run of `job` under the shared directory."""
+    return f"{shared_dir(spark)}/cratedig/{job}/{uuid.uuid4().hex}"

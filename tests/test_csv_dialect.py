@@ -118,6 +118,17 @@ def test_read_loader_csv_fails_on_malformed_line(spark, scratch):
         read_loader_csv(spark, path, FEED_SCHEMAS["wish_feed"]).collect()
 
 
+@pytest.mark.parametrize("blank", ["", " \t "])
+def test_read_loader_csv_fails_on_blank_line(spark, scratch, blank):
+    path = f"{scratch}/wants.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(f"usuario;titulo;ano\nnoa;Low Tide;1971\n{blank}\nsol;Static;1991\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_loader_csv(spark, path, FEED_SCHEMAS["wish_feed"]).collect()
+    marked = read_loader_csv(spark, path, FEED_SCHEMAS["wish_feed"], strict=False)
+    assert sorted(r.well_formed for r in marked.collect()) == [False, True, True]
+
+
 def test_feeds_round_trip_through_loader_csv(spark, scratch):
     """Every feed written as ';'-separated CSV (quoted fields, bare NULL, a header per file) reads back unchanged."""
     from cratedig.plans.catalog import Feeds

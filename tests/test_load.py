@@ -5,10 +5,11 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from cratedig.operators.integrity import IntegrityError
+from cratedig.operators import reports as R
 from cratedig.plans import load as L
 from cratedig.plans import script as P
 from cratedig.sources import snapshot as S
-from tests.fixtures import feeds
+from tests.fixtures import catalog, feeds
 
 
 def _snapshots(root):
@@ -56,6 +57,7 @@ def test_script_stops_before_reports_when_load_fails(spark, scratch):
     wishes = [("sol", "Nowhere", "1999")]
     with pytest.raises(IntegrityError):
         P.run_catalog_script(spark, feeds(spark, wish_feed=wishes), scratch)
+    assert "reports" not in _snapshots(scratch)
 
 
 def test_script_runs_twelve_reports_in_order(spark, scratch):
@@ -63,6 +65,8 @@ def test_script_runs_twelve_reports_in_order(spark, scratch):
     assert list(reports) == [name for name, _ in P.STANDARD_REPORTS] and len(reports) == 12
     counts = {r.report_name: r.n_rows for r in P.report_row_counts(reports).collect()}
     assert counts["top_collectors"] == 1 and counts["collection_stats"] == 3
+    assert all(df.inputFiles() for df in reports.values())
+    assert set(reports["collection_stats"].columns) == set(R.collection_stats(catalog(spark)).columns)
 
 
 def test_append_rows_checks_nulls_keys_and_references(spark):

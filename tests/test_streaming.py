@@ -4,13 +4,16 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cratedig.operators import uploads as UP
+from cratedig.plans import jobs
 from cratedig.streaming import audit as SA
 from cratedig.streaming import owns as SO
 from cratedig.streaming import uploads as SU
+from cratedig.streaming.batch_log import TableLog
 from cratedig.streaming.sources import stream_table
-from tests.fixtures import catalog, feeds, frame
+from tests.fixtures import OWNED, catalog, feeds, frame, write_feeds
 
 D = dt.datetime
 
@@ -113,3 +116,40 @@ def test_owned_stream_year_errors_only_for_known_members(spark, scratch):
     with pytest.raises(StreamingQueryException):
         _run(SO.start_owned_stream, stream_table(spark, src, "owned_feed"), f["member_feed"], cat.editions,
              f"{scratch}/sink", f"{scratch}/ckpt")
+
+
+def test_jobs_go_on_in_the_folder_of_a_stopped_run(spark, scratch):
+    """Every stream job, run again with its folder, adds what arrived since and repeats nothing."""
+    src = write_feeds(spark, f"{scratch}/in", owned_feed=OWNED[:4])
+    _arrive(spark, src, "audit_changes", [("owns", "INSERT", "noa", D(2024, 1, 2), D(2024, 1, 2))] * 2, 0)
+    header = (1, 1, "usuario;titulo;ano;edicion;pais;formato;estado")
+    _arrive(spark, src, "upload_lines", [header, (1, 2, "noa;Low Tide;1971;1984;UK;Vinyl;EX")], 0)
+    runs = {job: f"{scratch}/{job.__name__}" for job in
+            (jobs.audit_stream, jobs.audit_daily_activity, jobs.owned_stream_upsert, jobs.upload_stream_merge)}
+    for job, run in runs.items():
+        job(spark, src, run=run)
+    # A marker that a crash left unfinished lies beside the finished ones under a temporary name.
+    with open(f"{runs[jobs.audit_stream]}/sink/_commits/.{1:020d}.json.0", "w"):
+        pass
+    _arrive(spark, src, "audit_changes", [("wants", "DELETE", "sol", D(2024, 1, 2), D(2024, 1, 3))], 1)
+    _arrive(spark, src, "upload_lines", [(2, *header[1:]), (2, 2, "noa;Low Tide;1971;1984;UK;Vinyl;G")], 1)
+    _arrive(spark, src, "owned_feed", OWNED[4:], 1)
+    for _ in range(2):
+        got = {job: job(spark, src, run=run) for job, run in runs.items()}
+    log = sorted((r.id, r.table_name) for r in got[jobs.audit_stream].collect())
+    assert log == [(1, "owns"), (2, "owns"), (3, "wants")]
+    assert sorted(r.n_changes for r in got[jobs.audit_daily_activity].collect()) == [1, 2]
+    owns, want = got[jobs.owned_stream_upsert], catalog(spark).owns
+    assert owns.exceptAll(want).count() == 0 and want.exceptAll(owns).count() == 0
+    low_tide = got[jobs.upload_stream_merge].where("username = 'noa' AND title = 'Low Tide'").collect()
+    assert [r.grade for r in low_tide] == ["G"]
+
+
+def test_table_log_reads_few_folders_after_many_batches(spark, scratch):
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    log = TableLog(f"{scratch}/sink", ["k"], schema, compact_every=2)
+    assert log.table(spark).count() == 0
+    for i in range(6):
+        log.upsert(spark, i, spark.createDataFrame([("all", i), (f"only {i}", i)], schema))
+    assert {(r.k, r.n) for r in log.table(spark).collect()} == {("all", 5), *((f"only {i}", i) for i in range(6))}
+    assert len(log.last_meta(spark)["folders"]) <= 2
