@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cratedig.operators import accounts as AC
 from cratedig.operators import analytics as A
 from cratedig.operators import audit as U
+from cratedig.operators import catalog_requests as CR
 from cratedig.operators import feed_quality as Q
 from cratedig.operators import integrity as C
 from cratedig.operators import normalize as N
@@ -23,9 +24,9 @@ from cratedig.operators import uploads as UP
 from cratedig.plans import load as L
 from cratedig.plans import script as P
 from cratedig.plans.catalog import Feeds, catalog_from_dir
-from cratedig.schema import EDITION_KEY, INPUT_SCHEMAS, Reference
+from cratedig.schema import CATALOG_REQUESTS_SCHEMA, EDITION_KEY, INPUT_SCHEMAS, Reference
 from cratedig.sources import snapshot as S
-from cratedig.sources.feeds import read_table
+from cratedig.sources.feeds import read_table, table_path
 from cratedig.streaming import audit as SA
 from cratedig.streaming import owns as SO
 from cratedig.streaming import uploads as SU
@@ -383,6 +384,33 @@ def update_cascade(spark: SparkSession, base: str) -> DataFrame:
     return AC.rename_report(people, written["owns"], written["wants"])
 
 
+def _apply_catalog_requests(spark: SparkSession, base: str, job: str, judge, change) -> DataFrame:
+    """Judge the requests into <run>/requests, then publish the changed tables as one snapshot under <run>/catalog."""
+    run, cat = new_run_dir(spark, job), catalog_from_dir(spark, base)
+    requests = spark.read.schema(CATALOG_REQUESTS_SCHEMA).parquet(table_path(base, "catalog_requests"))
+    judge(cat, requests).write.parquet(f"{run}/requests")
+    verdict = spark.read.parquet(f"{run}/requests")
+    tables, path = change(cat, requests, verdict), S.new_snapshot_path(f"{run}/catalog")
+    S.write_tables(tables, path)
+    S.publish(spark, path, {"tables": list(tables)})
+    return verdict
+
+
+def append_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Add requested bands, albums and editions, each batch whole or not at all; one row per request."""
+    return _apply_catalog_requests(spark, base, "append_rows", CR.judge_inserts, CR.insert_rows)
+
+
+def delete_catalog_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Delete requested bands, albums and editions unless something in the batch is still referred to; one row per request."""
+    return _apply_catalog_requests(spark, base, "delete_catalog_rows", CR.judge_deletes, CR.delete_rows)
+
+
+def rekey_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Correct band names and album keys and carry them to the rows that refer to them; one row per request."""
+    return _apply_catalog_requests(spark, base, "rekey_catalog", CR.judge_rekeys, CR.rekey_rows)
+
+
 # Streams -----------------------------------------------------------------------
 #
 # Each takes `run`, the folder of its sink and progress. A job started again with the

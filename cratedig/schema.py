@@ -168,6 +168,13 @@ REFERENCES: tuple[Reference, ...] = (
     Reference("wants", "albums", ALBUM_KEY),
 )
 
+# Requested changes to bands, albums and editions.
+CATALOG_REQUESTS_SCHEMA = _fields(
+    ("request_id", L, True), ("batch_id", L, True), ("kind", S, True), ("table_name", S, True), ("band_name", S, True),
+    ("title", S, True), ("release_year", I, True), ("format", S, True), ("edition_year", I, True), ("country", S, True),
+    ("new_name", S, True), ("new_year", I, True),
+)
+
 AUDIT_LOG_SCHEMA = _fields(
     ("id", L, False), ("table_name", S, False), ("operation", S, False), ("actor", S, False),
     ("ts", TimestampNTZType(), False),
