@@ -8,6 +8,7 @@ report parameters; pass others by keyword.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from cratedig.operators import accounts as AC
 from cratedig.operators import analytics as A
 from cratedig.operators import audit as U
 from cratedig.operators import catalog_requests as CR
+from cratedig.operators import feed_files as FF
 from cratedig.operators import feed_quality as Q
 from cratedig.operators import integrity as C
 from cratedig.operators import normalize as N
@@ -24,7 +26,7 @@ from cratedig.operators import uploads as UP
 from cratedig.plans import load as L
 from cratedig.plans import script as P
 from cratedig.plans.catalog import Feeds, catalog_from_dir
-from cratedig.schema import CATALOG_REQUESTS_SCHEMA, EDITION_KEY, INPUT_SCHEMAS, Reference
+from cratedig.schema import CATALOG_REQUESTS_SCHEMA, EDITION_KEY, FEED_LINES_SCHEMA, FEED_SCHEMAS, INPUT_SCHEMAS, Reference
 from cratedig.sources import snapshot as S
 from cratedig.sources.feeds import read_table, table_path
 from cratedig.streaming import audit as SA
@@ -281,6 +283,22 @@ def orphan_feed_rows(spark: SparkSession, base: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def read_feed_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Load the six feeds from their CSV files and reconcile them with the Parquet feeds; one row per feed.
+
+    The loaded feeds go to <run>/feeds, and the rows that only one copy has, or has more
+    often, to <run>/differences, without passwords.
+    """
+    run = new_run_dir(spark, "read_feed_csv")
+    lines = spark.read.schema(FEED_LINES_SCHEMA).parquet(table_path(base, "feed_lines"))
+    S.write_tables({f: FF.feed_from_lines(lines, f) for f in FEED_SCHEMAS}, f"{run}/feeds")
+    loaded = {f: spark.read.parquet(f"{run}/feeds/{f}") for f in FEED_SCHEMAS}
+    S.write_tables({f: FF.compare_copies(df, read_table(spark, base, f)) for f, df in loaded.items()}, f"{run}/compared")
+    compared = {f: spark.read.parquet(f"{run}/compared/{f}") for f in FEED_SCHEMAS}
+    S.write_tables({f: df.where("n_first <> n_second").drop("password") for f, df in compared.items()}, f"{run}/differences")
+    return reduce(DataFrame.unionByName, [FF.reconciliation(f, df) for f, df in compared.items()])
+
+
 def load_catalog(spark: SparkSession, base: str, catalog: str | None = None) -> DataFrame:
     """Load the six feeds into a new published snapshot under `catalog`; one row per table with its row count.
 
