@@ -4,24 +4,41 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.schema import FEED_SCHEMAS
 from cratedig.sources.csv_lines import split_line
 
 
+def checked_fields(feed: str, message: Column) -> list[Column]:
+    """The fields of a feed's record from its `line`; a malformed line fails the job with `message`."""
+    names = FEED_SCHEMAS[feed].names
+    ok, values = split_line(F.col("line"), len(names))
+    return [F.when(F.coalesce(ok, F.lit(False)), v).otherwise(F.raise_error(message)).alias(n) for v, n in zip(values, names)]
+
+
 def feed_from_lines(lines: DataFrame, feed: str) -> DataFrame:
     """One feed's rows from its files' lines (file_id, feed, line_no, line); line 1 is a header.
 
     A line with another number of fields, or one that ends inside quotes, fails the
     job with its file and line number.
     """
-    names = FEED_SCHEMAS[feed].names
-    ok, values = split_line(F.col("line"), len(names))
     message = F.format_string(f"malformed line in a file of {feed}: file %s, line %s", "file_id", "line_no")
-    checked = [F.when(F.coalesce(ok, F.lit(False)), v).otherwise(F.raise_error(message)).alias(n) for v, n in zip(values, names)]
-    return lines.where((F.col("feed") == feed) & (F.col("line_no") != 1)).select(*checked)
+    return lines.where((F.col("feed") == feed) & (F.col("line_no") != 1)).select(*checked_fields(feed, message))
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, feed: str) -> DataFrame:
+    """A feed after its next delivery (change_id, feed, action, line).
+
+    Every 'drop' removes all rows equal to it in all fields, null equal to null; then
+    every 'add' adds one row.
+    """
+    fields = checked_fields(feed, F.format_string(f"malformed change of {feed}: change %s", "change_id"))
+    own = changes.where(F.col("feed") == feed)
+    dropped = own.where("action = 'drop'").select(*fields).distinct().alias("dropped")
+    same = reduce(Column.__and__, [F.col(f"rows.{c}").eqNullSafe(F.col(f"dropped.{c}")) for c in rows.columns])
+    return rows.alias("rows").join(dropped, same, "left_anti").unionByName(own.where("action = 'add'").select(*fields))
 
 
 def compare_copies(first: DataFrame, second: DataFrame) -> DataFrame:

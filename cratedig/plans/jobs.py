@@ -22,16 +22,18 @@ from cratedig.operators import feed_quality as Q
 from cratedig.operators import integrity as C
 from cratedig.operators import normalize as N
 from cratedig.operators import reports as R
+from cratedig.operators import snapshot_diff as D
 from cratedig.operators import uploads as UP
 from cratedig.plans import load as L
 from cratedig.plans import script as P
-from cratedig.plans.catalog import Feeds, catalog_from_dir
-from cratedig.schema import CATALOG_REQUESTS_SCHEMA, EDITION_KEY, FEED_LINES_SCHEMA, FEED_SCHEMAS, INPUT_SCHEMAS, Reference
+from cratedig.plans.catalog import Catalog, Feeds, catalog_from_dir
+from cratedig.schema import CATALOG_REQUESTS_SCHEMA, EDITION_KEY, FEED_CHANGES_SCHEMA, FEED_LINES_SCHEMA, FEED_SCHEMAS, INPUT_SCHEMAS, Reference
 from cratedig.sources import snapshot as S
 from cratedig.sources.feeds import read_table, table_path
 from cratedig.streaming import audit as SA
 from cratedig.streaming import owns as SO
 from cratedig.streaming import uploads as SU
+from cratedig.streaming import wish_alerts as SW
 from cratedig.streaming.sources import stream_table
 from cratedig.workspace import new_run_dir
 
@@ -283,6 +285,11 @@ def orphan_feed_rows(spark: SparkSession, base: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def recover_orphan_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Usernames whose rows the load drops, each with the member it seems to mean: case and outer spaces aside."""
+    return Q.recover_orphan_rows(*[read_table(spark, base, f) for f in ("owned_feed", "wish_feed", "member_feed")])
+
+
 def read_feed_csv(spark: SparkSession, base: str) -> DataFrame:
     """Load the six feeds from their CSV files and reconcile them with the Parquet feeds; one row per feed.
 
@@ -308,6 +315,27 @@ def load_catalog(spark: SparkSession, base: str, catalog: str | None = None) ->
     return result.as_frame(spark)
 
 
+def catalog_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Rows added, removed and changed per catalog table by the next delivery of the feeds.
+
+    Both snapshots are published under <run>/catalog. The differing rows go to
+    <run>/differences, without passwords, and are counted there.
+    """
+    run, feeds = new_run_dir(spark, "catalog_snapshot_diff"), Feeds.from_dir(spark, base)
+    changes = spark.read.schema(FEED_CHANGES_SCHEMA).parquet(table_path(base, "feed_changes"))
+    S.write_tables({f: FF.apply_changes(feeds[f], changes, f) for f in FEED_SCHEMAS}, f"{run}/feeds")
+    snapshots = []
+    for source in (feeds, Feeds({f: spark.read.parquet(f"{run}/feeds/{f}") for f in FEED_SCHEMAS})):
+        tables, path = Catalog(source).tables(), S.new_snapshot_path(f"{run}/catalog")
+        S.write_tables(tables, path)
+        S.publish(spark, path, {"tables": list(tables)})
+        snapshots.append(S.read_snapshot(spark, path))
+    earlier, later = snapshots
+    S.write_tables({t: D.changed_rows(t, earlier[t], later[t]) for t in earlier}, f"{run}/differences")
+    counts = [D.change_counts(t, earlier[t], spark.read.parquet(f"{run}/differences/{t}")) for t in earlier]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def run_catalog_script(spark: SparkSession, base: str, catalog: str | None = None) -> DataFrame:
     """Load the catalog, then write the twelve standard reports beside it; one row per report with its row count."""
     _, reports = P.run_catalog_script(spark, Feeds.from_dir(spark, base), catalog or new_run_dir(spark, "catalog"))
@@ -485,3 +513,12 @@ def upload_stream_merge(spark: SparkSession, base: str, run: str | None = None)
     lines = stream_table(spark, base, "upload_lines")
     sink = _run_stream(lambda s, c: SU.start_upload_stream(lines, users, editions, s, c), run)
     return SU.merged_owns(spark, cat.owns, sink)
+
+
+def wish_alerts_stream(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    """Wishes that uploaded collections of other members meet, found as the uploads arrive."""
+    run = run or new_run_dir(spark, "wish_alerts_stream")
+    members = _fixed(spark, run, "members", N.member_names(read_table(spark, base, "member_feed")).distinct())
+    wants = _fixed(spark, run, "wants", N.build_wants(read_table(spark, base, "wish_feed"), read_table(spark, base, "member_feed")))
+    lines = stream_table(spark, base, "upload_lines")
+    return SW.all_alerts(spark, _run_stream(lambda s, c: SW.start_wish_alerts(lines, members, wants, s, c), run))

@@ -171,6 +171,9 @@ REFERENCES: tuple[Reference, ...] = (
 # The feeds' CSV files, one row per line.
 FEED_LINES_SCHEMA = _fields(("file_id", L, True), ("feed", S, True), ("line_no", L, True), ("line", S, True))
 
+# Records that the next delivery drops from the feeds or adds to them, each written as a line of a CSV file.
+FEED_CHANGES_SCHEMA = _fields(("change_id", L, True), ("feed", S, True), ("action", S, True), ("line", S, True))
+
 # Requested changes to bands, albums and editions.
 CATALOG_REQUESTS_SCHEMA = _fields(
     ("request_id", L, True), ("batch_id", L, True), ("kind", S, True), ("table_name", S, True), ("band_name", S, True),

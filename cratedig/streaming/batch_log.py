@@ -61,7 +61,7 @@ class BatchLog:
         names = self._marker_names(spark)
         return json.loads(read_text(spark, f"{self.root}/_commits/{names[-1]}"))["meta"] if names else {}
 
-    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
         """All committed rows of one frame, across batches."""
         if not self._marker_names(spark):
             return spark.createDataFrame([], schema)
