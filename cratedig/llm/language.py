@@ -148,5 +148,5 @@ def document_languages(spark: SparkSession, base: str, sample_rows: int = 5_000)
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "lang")
     known = docs.where(F.col("lang").isNotNull() & ~held_out("doc_id"))
     share = min(1.0, sample_rows / max(known.select("doc_id").count(), 1))
-    model = fit(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    model = fit(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < int(share * (1 << 50))))
     return add_language(docs.select("doc_id", "text"), model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")

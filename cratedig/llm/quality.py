@@ -120,7 +120,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample_rows:
     """(text, label) of about `sample_rows` documents of the training fold, or all if fewer."""
     known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isNotNull() & ~held_out("doc_id"))
     share = min(1.0, sample_rows / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < int(share * (1 << 50)))
     # At most about sample_rows pairs of numbers, whatever the size of the tables.
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
