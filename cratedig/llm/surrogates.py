@@ -23,6 +23,8 @@ from cratedig.workspace import shared_dir
 _FEMALE = "Mrs|Ms|Miss|Madam|Frau|Señora|Madame|Mme|госпожа"
 _MALE = "Mr|Sir|Herr|Señor|Monsieur|господин"
 _SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?"
+#: A secret that is masked already: one sign over and over.
+_MASK = r"^([^\p{L}\d])\1*[.,;:)\]}>]*$"
 _NAME = r"\p{Lu}[\p{L}'-]+"
 #: Patterns by kind; at one place the first that matches counts.
 PATTERNS = {
@@ -65,7 +67,8 @@ def _parts(value: Column) -> Column:
         F.size(words) > 2, F.array(part("keep", F.concat(words[0], F.lit(" "))), part(gender, words[1]), part("keep", F.lit(" ")), part("family", words[2]))
     ).otherwise(F.array(part("keep", F.concat(words[0], F.lit(" "))), part("family", words[1])))
     fixed = F.regexp_extract(value, f"^({_SECRET}|AKIA|ASIA|gh[pousr]_|sk-|\\+\\d{{1,3}}(?=[ .(-]))", 1)
-    rest = F.array(part("keep", fixed), part(kind, F.substr(value, F.length(fixed) + 1)))
+    raw = F.substr(value, F.length(fixed) + 1)
+    rest = F.array(part("keep", fixed), part(F.when(raw.rlike(_MASK), "keep").otherwise(kind), raw))
     return F.when(kind == "name", names).otherwise(rest)
 
 
@@ -88,7 +91,9 @@ def _same_shape(raw: Column, digest: Column) -> Column:
         letter = F.substr(F.lit("abcdefghijklmnopqrstuvwxyz"), n % 26 + 1, F.lit(1))
         return F.when(c.rlike(r"\d"), (n % 10).cast("string")).when(c.rlike(r"\p{Lu}"), F.upper(letter)).when(c.rlike(r"\p{L}"), letter).otherwise(c)
 
-    return F.array_join(F.transform(F.split(raw, ""), other), "")
+    # Signs alone would stand for themselves.
+    shape = F.when(raw.rlike(r"[\p{L}\d]"), raw).otherwise(F.regexp_replace(raw, ".", "x"))
+    return F.array_join(F.transform(F.split(shape, ""), other), "")
 
 
 def _name(kind: Column, raw: Column, digest: Column, attempt: Column) -> Column:
@@ -112,7 +117,9 @@ def _surrogate(key: str) -> Column:
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.when(kind.isin("female", "male"), "given").otherwise(kind), "plain", attempt.cast("string")), 256)
     octets = [(_number(digest, 4 * i + 1) % (223 if i == 0 else 254) + 1).cast("string") for i in range(4)]
     mail = F.concat(F.translate(F.substr(digest, F.lit(1), F.lit(12)), "0123456789", "ghijklmnop"), F.lit("@example.org"))
-    return F.when(kind == "email", mail).when(kind == "address", F.concat_ws(".", *octets)).when(kind.isin("female", "male", "family"), _name(kind, raw, digest, attempt)).otherwise(_same_shape(raw, digest))
+    # Where a short shape has no free value left, digits are added.
+    more = F.translate(F.substr(digest, F.lit(1), F.floor(attempt / 3).cast("int")), "abcdef", "012345")
+    return F.when(kind == "email", mail).when(kind == "address", F.concat_ws(".", *octets)).when(kind.isin("female", "male", "family"), _name(kind, raw, digest, attempt)).otherwise(F.concat(_same_shape(raw, digest), more))
 
 
 def distinct_surrogates(parts: DataFrame, key: str) -> DataFrame:
