@@ -72,9 +72,10 @@ def _parts(value: Column) -> Column:
     return F.when(kind == "name", names).otherwise(rest)
 
 
-def _plain(value: Column) -> Column:
-    """A value without case and punctuation."""
-    return F.lower(F.regexp_replace(value, r"[^\p{L}\d@]", ""))
+def _plain(kind: Column, value: Column) -> Column:
+    """What tells a value from others of its kind: the digits of numbers, all but case of names and emails, else everything but signs at the end."""
+    exact = F.regexp_replace(value, r"(?<=[\p{L}\d])[^\p{L}\d]+$", "")
+    return F.when(kind.isin("phone", "social", "card"), F.regexp_replace(value, r"\D", "")).when(kind.isin("secret", "key", "address"), exact).otherwise(F.lower(value))
 
 
 def _number(digest: Column, at: Column | int, digits: int = 4) -> Column:
@@ -124,9 +125,9 @@ def _surrogate(key: str) -> Column:
 
 def distinct_surrogates(parts: DataFrame, key: str) -> DataFrame:
     """`parts` (kind, raw), without repeats, and a surrogate for each: distinct values get distinct ones, none of them real."""
-    rows = parts.distinct().withColumns({"plain": _plain(F.col("raw")), "attempt": F.lit(0)})
+    rows = parts.distinct().withColumns({"plain": _plain(F.col("kind"), F.col("raw")), "attempt": F.lit(0)})
     while True:
-        made = rows.withColumn("surrogate", _surrogate(key)).withColumn("out", _plain(F.col("surrogate"))).checkpoint()
+        made = rows.withColumn("surrogate", _surrogate(key)).withColumn("out", _plain(F.col("kind"), F.col("surrogate"))).checkpoint()
         first = made.groupBy("kind", "out").agg(F.min("plain").alias("owner"))
         real = made.select("kind", F.col("plain").alias("out")).distinct().withColumn("real", F.lit(True))
         clash = made.join(first, ["kind", "out"]).join(real, ["kind", "out"], "left").where("plain <> owner or real")
