@@ -1,7 +1,7 @@
 """Personal data replaced by surrogates, with DataFrame functions only.
 
 Emails, phone and card numbers, network addresses, keys and passwords, and names after a
-title are found by pattern. Each gets a surrogate derived from a secret key and the value, so the same person or
+title are found by pattern; a name found so is also replaced where it stands without a title in the same text. Each gets a surrogate derived from a secret key and the value, so the same person or
 number gets the same one in every document, however it is punctuated. Surrogates look like what
 they replace: digits for digits, letters for letters of the same case, given names of the same
 gender, names in the same script. Surrogates that two values share, or that are real values of
@@ -25,20 +25,23 @@ _MALE = "Mr|Sir|Herr|Señor|Monsieur|господин"
 _SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?"
 #: A secret that is masked already: one sign over and over.
 _MASK = r"^([^\p{L}\d])\1*[.,;:)\]}>]*$"
-_NAME = r"\p{Lu}[\p{L}'-]+"
-#: Patterns by kind; at one place the first that matches counts.
+#: A capital and what follows it, without the ending of a possessive.
+_NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
+#: Capitalised words that can follow "Miss" or "Sir" in a title or heading and are no names.
+_NO_NAMES = "A All An And Any Are As At But By For From He Her His How If In Is It Its My No Not Of On One Or Our Out She So Some That The Their These They This Those To Was We What When Who With You Your".split()
+#: Patterns by kind, each with what may not stand before it; at one place the first that matches counts.
 PATTERNS = {
-    "email": r"[\p{L}\d._%+-]+@[A-Za-z\d-]+(?:\.[A-Za-z\d-]+)+",
+    "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]+@[A-Za-z\d-]+(?:\.[A-Za-z\d-]+)+",
     "secret": _SECRET + r"[^\s\"']{6,}",
-    "key": r"(?:AKIA|ASIA)[A-Z\d]{16}|(?:gh[pousr]_|sk-)[A-Za-z\d_-]{16,}",
-    "address": r"(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "social": r"\d{3}-\d{2}-\d{4}(?!\d)",
-    "card": r"\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?:{_FEMALE}|{_MALE})\.? {_NAME}(?: {_NAME})?",
+    "key": r"(?<![\p{L}\d])(?:(?:AKIA|ASIA)[A-Z\d]{16}|(?:gh[pousr]_|sk-)[A-Za-z\d_-]{16,})",
+    "address": r"(?<![\p{L}\d]|\d\.)(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?|(?=\()|(?<!\d|\d[.-])|(?<=(?<!\d)1[.-]))(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
+    "social": r"(?<!\d|\d[.-])\d{3}-\d{2}-\d{4}(?!\d)",
+    "card": r"(?<![\p{L}\d_%-]|\d\.)\d(?:[ -]?\d){12,18}(?!\d)",
+    "name": rf"(?<![\p{{L}}\d])(?:{_FEMALE}|{_MALE})\.? {_NAME}(?: {_NAME})?",
 }
-# Looking at every character costs most, so nothing is tried inside a word or number.
-_ANY = r"(?<![\p{L}\d._%+-])(?:" + "|".join(PATTERNS.values()) + ")|" + r"(?<=[\p{L}._%-])\+\d{1,3} \(\d{3}\) \d{3}-\d{4}(?!\d)"
+_ANY = "|".join(PATTERNS.values())
+_MENTION = r"(?<![\p{L}\d])" + _NAME
 
 #: Beginnings and endings of invented names, by script and use.
 _SYLLABLES = {
@@ -147,15 +150,25 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     values = hits.select(F.explode("found").alias("value")).distinct().withColumn("parts", _parts(F.col("value"))).checkpoint()
     parts = values.select("value", F.posexplode("parts").alias("at", "part")).select("value", "at", "part.*")
     known = distinct_surrogates(parts.where("kind <> 'keep'").select("kind", "raw"), key)
-    piece = F.struct("at", F.coalesce("surrogate", "raw").alias("text"))
+    piece = F.struct("at", F.coalesce("surrogate", "raw").alias("text"), "kind", "raw")
     whole = parts.join(known, ["kind", "raw"], "left").groupBy("value").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
     # Written, so that a value of very many documents can be split in the next join.
-    whole = whole.select("value", F.array_join("pieces.text", "").alias("surrogate")).checkpoint()
+    names = F.filter("pieces", lambda p: p.kind.isin("female", "male", "family") & ~p.raw.isin(_NO_NAMES))
+    names = F.transform(names, lambda p: F.struct(p.raw.alias("raw"), p.text.alias("text")))
+    whole = whole.select("value", F.array_join("pieces.text", "").alias("surrogate"), names.alias("names")).checkpoint()
 
     own = hits.select("row", F.explode(F.array_distinct("found")).alias("value")).join(whole, "value")
-    own = own.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates"))
+    own = own.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates"), F.array_sort(F.flatten(F.collect_list("names"))).alias("names"))
+    own = own.select("row", "surrogates", F.col("names.raw").alias("names"), F.col("names.text").alias("new_names"))
+
+    def renamed(part: Column) -> Column:
+        """Text between personal data, with the names that the document has elsewhere after a title."""
+        new = lambda word: F.coalesce(F.get("new_names", (F.array_position("names", word) - 1).cast("int")), word, F.lit(""))
+        words = F.zip_with(F.split(part, _MENTION, -1), F.regexp_extract_all(part, F.lit(_MENTION), F.lit(0)), lambda a, b: F.concat(a, new(b)))
+        return F.when(F.size("names") > 0, F.array_join(words, "")).otherwise(part)
+
     between = F.split(F.col(f"doc.`{text}`"), _ANY, -1)
-    changed = F.array_join(F.zip_with(between, "found", lambda a, b: F.concat(a, F.coalesce(F.col("surrogates")[b], F.lit("")))), "")
+    changed = F.array_join(F.zip_with(between, "found", lambda a, b: F.concat(renamed(a), F.coalesce(F.col("surrogates")[b], F.lit("")))), "")
     new = hits.join(own, "row").select(*[changed.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])
     return docs.where(~found).select(*columns).unionByName(new)
 
