@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cratedig.llm import text_arrays as T
 from cratedig.llm.components import connected_components
-from cratedig.workspace import shared_dir
+from cratedig.workspace import new_run_dir, shared_dir
 
 SHINGLE, DISTANCE, SEED = 3, 3, 42
 #: Fingerprints on which the top of the tree is fitted.
@@ -187,10 +187,19 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
 
 
 def keep_first(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """`docs` with one document of each group of near-duplicates, the one with the smallest id. Rows with a null id stay."""
-    groups = near_duplicate_groups(docs, id_column, text, **options)
-    dropped = groups.where("id <> component").select(F.col("id").alias(id_column))
-    return docs.join(dropped, id_column, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """`docs` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows with the same id one counts as the first; null ids come last.
+    """
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "simhash")
+    # Written, so that every row keeps its number.
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicate_groups(rows.select("row", F.col(f"doc.`{text}`").alias("text")), "row", "text", **options)
+    ids = rows.select("row", F.col(f"doc.`{id_column}`").alias("own"))
+    order = F.struct(F.col("own").isNull(), "own", "row")
+    first = ids.join(groups, ids["row"] == groups["id"]).groupBy("component").agg(F.min_by("row", order).alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

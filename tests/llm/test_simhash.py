@@ -73,3 +73,9 @@ def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100 + i, 200) for i in range(30)] + [(7, 7), (300, 301), (300, 301)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}, 200: 100, 300: 300, 301: 300}
+
+
+def test_keep_first_of_repeated_and_null_ids(spark):
+    rows = [(2, "a b c d"), (2, "a b c d"), (None, "a b c d"), (5, "a b c d"), (None, "w x y z"), (None, "w x y z"), (7, "other words stand here"), (7, "and again quite others")]
+    kept = S.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in spark.createDataFrame([rows[0], rows[4], *rows[6:]], "doc_id long, text string").collect())
