@@ -5,8 +5,8 @@ word is scored by its character n-grams of the greatest length, from 4 down to 1
 of which training knows at least one. A text's language is that with the
 greatest sum over its words; the score is its share of the likelihood.
 
-The model is fitted on a bounded sample of labelled texts (`sample_rows`) and keeps the
-`table_rows` most frequent words and n-grams, so it can be broadcast; whole texts of
+The model is fitted on a bounded sample of labelled texts (about `sample_rows` of each language, or all
+if there are fewer) and keeps the `table_rows` most frequent words and n-grams of each language, so it can be broadcast; whole texts of
 all documents are scored. Texts that are null or have no letter are `und` with score 0,
 as is every text if no labelled text was given. Ties go to the first language by name.
 """
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratedig.llm import text_arrays as T
@@ -119,7 +119,8 @@ def fit(texts: DataFrame, table_rows: int = 300_000) -> LanguageModel:
         grams = words.select("lang", "n", "word", F.explode(F.sequence(F.lit(1), F.lit(MAX_GRAM))).alias("size")).where("length(word) >= size")
         grams = grams.select("lang", "n", F.explode(F.expr("transform(sequence(1, length(word) - size + 1), i -> substring(word, i, size))")).alias("word"))
         grams = grams.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-        keep = [t.orderBy(F.desc("n"), "word", "lang").limit(table_rows).toArrow() for t in (words, grams)]
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+        keep = [t.withColumn("place", place).where(F.col("place") <= table_rows).drop("place").toArrow() for t in (words, grams)]
     finally:
         words.unpersist()
     return LanguageModel(*keep)
@@ -144,9 +145,10 @@ def held_out(doc_id: str) -> Column:
 
 
 def document_languages(spark: SparkSession, base: str, sample_rows: int = 5_000) -> DataFrame:
-    """The language of every document, learned from about `sample_rows` labelled ones outside the test fold."""
+    """The language of every document, learned from about `sample_rows` labelled ones of each language outside the test fold."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "lang")
     known = docs.where(F.col("lang").isNotNull() & ~held_out("doc_id"))
-    share = min(1.0, sample_rows / max(known.select("doc_id").count(), 1))
-    model = fit(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < int(share * (1 << 50))))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < F.lit(float(sample_rows << 50)) / F.col("size")
+    model = fit(known.join(F.broadcast(sizes), "lang").where(chosen))
     return add_language(docs.select("doc_id", "text"), model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")

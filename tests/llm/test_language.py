@@ -45,3 +45,15 @@ def test_known_word_score_is_its_log_frequency(spark):
 def test_no_training_rows(spark):
     model = L.fit(spark.createDataFrame([], "text string, lang string"))
     assert L.add_language(spark.createDataFrame([("a",)], "text string"), model).first().lang_pred == "und"
+
+
+def test_rare_language_is_learned(spark, scratch):
+    rows = [(i, "the cat and the dog", "en") for i in range(2_000)] + [(i, "кошка сидела на ковре", "ru") for i in range(2_000, 2_008)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.lang_pred for r in L.document_languages(spark, scratch, sample_rows=20).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
+def test_each_language_keeps_its_words(spark):
+    model = L.fit(spark.createDataFrame([("a b a b a b", "x"), ("c d", "y")], "text string, lang string"), table_rows=2)
+    assert model.languages == ["x", "y"] and len(model.words.keys) == 4
