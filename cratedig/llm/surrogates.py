@@ -40,7 +40,9 @@ PATTERNS = {
     "card": r"(?<![\p{L}\d_%-]|\d\.)\d(?:[ -]?\d){12,18}(?!\d)",
     "name": rf"(?<![\p{{L}}\d])(?:{_FEMALE}|{_MALE})\.? {_NAME}(?: {_NAME})?",
 }
-_ANY = "|".join(PATTERNS.values())
+_P = PATTERNS
+# Looking at every character costs most, so a first look at the next one rules out most patterns.
+_ANY = rf"{_P['email']}|(?=[apstAPST]){_P['secret']}|(?=[AgsFHMSг])(?:{_P['key']}|{_P['name']})|(?=[\d+(])(?:{_P['address']}|{_P['phone']}|{_P['social']}|{_P['card']})"
 _MENTION = r"(?<![\p{L}\d])" + _NAME
 
 #: Beginnings and endings of invented names, by script and use.
