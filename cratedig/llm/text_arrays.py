@@ -101,15 +101,11 @@ def find_words(column: pa.Array | pa.ChunkedArray, member: np.ndarray, lower: bo
     return Words(data, starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, bounds))
 
 
-@cache
-def _powers(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n - 1 of an odd number and of its inverse, modulo 2**64."""
-    def table(x: int) -> np.ndarray:
-        out = np.full(n, x, np.uint64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
-
-    return table(base), table(pow(base, -1, 1 << 64))
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread the information of every bit over all 64."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(32))
 
 
 @cache
@@ -117,39 +113,50 @@ def _byte_values(seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread the information of every bit over all 64."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
+def _weights(n: int) -> np.ndarray:
+    """An odd number for each of n places, without any pattern that texts could have too."""
+    return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
+
+
+_SHORT = _weights(_STEP)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 1) -> np.ndarray:
-    """A 64-bit hash of data[starts[i]:ends[i]] for each i; spans are in order and do not overlap."""
+    """A 64-bit hash of data[starts[i]:ends[i]] for each i; spans are in order and do not overlap.
+
+    It adds up a number for each byte times one for its place in the span.
+    """
     out, values, i = np.empty(len(starts), np.uint64), _byte_values(seed), 0
     while i < len(starts):
         at = starts[i]
         j = max(i + 1, int(np.searchsorted(ends, at + _STEP, "right")))
         length = int(ends[j - 1] - at)
-        up, down = _powers(max(_STEP, 1 << (length - 1).bit_length()), _BASE)
+        weights = _SHORT if length <= _STEP else _weights(length)
+        begin = starts[i:j] - at
+        place = np.arange(length) - np.repeat(begin, np.diff(begin, append=length))
         total = np.zeros(length + 1, np.uint64)
-        np.cumsum(values[data[at : at + length]] * up[:length], out=total[1:])
-        out[i:j] = (total[ends[i:j] - at] - total[starts[i:j] - at]) * down[starts[i:j] - at]
+        np.cumsum(values[data[at : at + length]] * weights[place], out=total[1:])
+        out[i:j] = total[ends[i:j] - at] - total[begin]
         i = j
     return mix(out + (ends - starts).astype(np.uint64))
 
 
 def hash_windows(words: np.ndarray, k: int, base: int = _BASE) -> np.ndarray:
-    """A 64-bit hash of each k consecutive word hashes; windows may cross texts, which `inside` tells."""
+    """A 64-bit hash of each k consecutive word hashes; windows may cross texts, which `inside` tells.
+
+    Hashes of one word are joined to those of two, four and so on; the last two may overlap.
+    """
     n = len(words) - k + 1
     out = np.empty(max(n, 0), np.uint64)
     for i in range(0, n, _STEP):
-        m = min(_STEP, n - i)
-        up, down = _powers(2 * _STEP if k <= _STEP else 1 << (m + k).bit_length(), base)
-        total = np.zeros(m + k, np.uint64)
-        np.cumsum(words[i : i + m + k - 1] * up[: m + k - 1], out=total[1:])
-        out[i : i + m] = (total[k : m + k] - total[:m]) * down[:m]
-    return mix(out)
+        part, size = words[i : i + min(_STEP, n - i) + k - 1], 1
+        while size < k:
+            step = min(size, k - size)
+            part = part[:-step] * np.uint64(base) + part[step:]
+            part = (part ^ (part >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            size += step
+        out[i : i + len(part)] = mix(part)
+    return out
 
 
 def inside(first: np.ndarray, k: int) -> np.ndarray:

@@ -94,15 +94,9 @@ class Encoder:
         starts = np.flatnonzero(cut[:-1])
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-        ends = np.append(starts[1:], len(data))
-        hashes = T.hash_spans(data, starts, ends)
-        order = np.argsort(hashes, kind="stable")
-        new = np.ones(len(order), bool)
-        new[1:] = hashes[order[1:]] != hashes[order[:-1]]
-        kind = np.empty(len(order), np.int64)
-        kind[order] = np.cumsum(new) - 1
-        sample = order[new]
-        pieces = self._encode([data[a:b].tobytes() for a, b in zip(starts[sample], ends[sample])])
+        offsets = np.append(starts, len(data)).astype(np.int64)
+        segments = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        kind, pieces = segments.indices.to_numpy(), self._encode(segments.dictionary.to_pylist())
         sizes = np.array([len(p) for p in pieces])
         begin, flat = np.cumsum(sizes) - sizes, np.fromiter(chain.from_iterable(pieces), np.uint32)
         own = sizes[kind]

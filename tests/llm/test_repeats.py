@@ -39,3 +39,15 @@ def test_equals_search(spark, k):
 
 def test_empty(spark):
     assert R.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_patterned_words_stay_apart(spark):
+    """Words and passages of two parts in mirrored order, which sums over powers cannot tell apart."""
+    one = "a"
+    while len(one) < 1024:
+        one += one.translate({97: 98, 98: 97})
+    two = one.translate({97: 98, 98: 97})
+    passages = [" ".join(x[:32]) for x in (one, two)]
+    texts = [f"{one} " + " ".join(f"w{i}" for i in range(34)), f"{two} " + " ".join(f"w{i}" for i in range(34)), f"1 2 3 {passages[0]}", f"1 2 3 {passages[1]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in R.remove_repeats(docs).collect()] == [0] * 4
