@@ -74,7 +74,7 @@ def write_tokens(docs: DataFrame, path: str, id_column: str, text: str, tokenize
 
         def blocks(last: bool) -> pa.RecordBatch:
             nonlocal ids, at, begun
-            cuts = [*range(0, len(ids) - (0 if last else block) + 1, block)]
+            cuts = [*range(0, len(ids) + 1, block)]
             cuts += [len(ids)] * (last and cuts[-1] < len(ids))
             documents = pa.concat_arrays(begun)
             ends = np.searchsorted(documents.field("start").to_numpy(), at + np.array(cuts[1:]))

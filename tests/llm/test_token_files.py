@@ -16,7 +16,7 @@ def test_planes():
         assert TF.from_planes(TF.to_planes(np.array(ids, np.uint32)), len(ids)).tolist() == ids
 
 
-@pytest.mark.parametrize("block", [7, 100, 1 << 16])
+@pytest.mark.parametrize("block", [7, 100, 15_000, 1 << 16])
 def test_round_trip(spark, scratch, monkeypatch, block):
     monkeypatch.setattr(TF, "PART_BYTES", 20_000)
     pick = random.Random(block)
