@@ -4,7 +4,8 @@ A window is `n` consecutive words of a benchmark item; an item of fewer words is
 one window. The windows' hashes are broadcast and looked up at every position of
 every document, and a hit counts only after its words were compared. Benchmarks
 over `BLOCK_BYTES` are split: each block of items is broadcast on its own and
-scans the documents in turn, so what one worker holds stays bounded.
+scans the documents in turn. After every `BLOCKS_AT_ONCE` blocks the marks are written, so
+that what the workers of one task hold stays bounded however large the benchmark is.
 
 Null and empty texts have no words and are never contaminated. Items without
 words match nothing; items with a null id mark words but are not named.
@@ -21,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.llm import text_arrays as T
+from cratedig.llm.columns import unused_name
+from cratedig.workspace import shared_dir
 
 #: Text of benchmark items that is broadcast at once.
 BLOCK_BYTES = 16 << 20
+BLOCKS_AT_ONCE = 4
 _FILTER_BITS = 20
 
 
@@ -71,23 +75,20 @@ def _indexes(benchmark: DataFrame, item_id: str, text: str, n: int) -> Iterator[
         yield _Index(part["id"].to_pylist(), part["text"].combine_chunks(), n)
 
 
-def _unused(df: DataFrame, name: str) -> str:
-    while name.lower() in map(str.lower, df.columns):
-        name += "_"
-    return name
-
-
 def mark(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", n: int = 13) -> tuple[DataFrame, str]:
     """`docs` with one more column, whose name is also returned: a struct of
     n_words, n_hit (words inside any window that occurs), item_ids (sorted as
     strings) and clean_text (the text without the hit words and what lies between them; null if nothing is hit).
     """
     spark: SparkSession = docs.sparkSession
-    out = _unused(docs, "contamination")
+    out = unused_name(docs, "contamination")
     kind = "struct<n_words:bigint,n_hit:bigint,item_ids:array<string>,spans:binary,clean_text:string>"
     marked = docs.withColumn(out, F.lit(None).cast(kind))
     schema, at = marked.schema, docs.columns.index(text)
-    for index in _indexes(benchmark, item_id, item_text, n):
+    for block, index in enumerate(_indexes(benchmark, item_id, item_text, n)):
+        if block and block % BLOCKS_AT_ONCE == 0:
+            shared_dir(spark)
+            marked = marked.checkpoint()
         shared = spark.sparkContext.broadcast(index)
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratedig.llm.columns import unused_name
+
 #: A condition is (statistic, whether above, threshold).
 Rule = tuple[tuple[str, bool, float], ...]
 THRESHOLD = 0.3
@@ -132,11 +134,16 @@ def held_out(doc_id: str) -> Column:
 
 def score_documents(docs: DataFrame, model: RuleModel, text: str = "text", out: str = "score") -> DataFrame:
     """`docs` with one more column, the score of its text."""
-    name = "text statistics"
-    while name in docs.columns:
-        name += "_"
+    name = unused_name(docs, "text statistics")
     values = F.struct(*[c.alias(k) for k, c in text_statistics(F.col(f"`{text}`")).items()])
-    return docs.withColumn(name, values).withColumn(out, model.score(name)).drop(name)
+    # As an exploded row the statistics are computed once, however often rules and later filters use them.
+    return docs.withColumn(name, F.explode(F.array(values))).withColumn(out, model.score(name)).drop(name)
+
+
+def keep_good(docs: DataFrame, model: RuleModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The documents whose text scores at least `threshold`."""
+    score = unused_name(docs, "quality score")
+    return score_documents(docs, model, text, score).where(F.col(f"`{score}`") >= threshold).drop(score)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Personal data replaced by surrogates, with DataFrame functions only.
 
-Emails, phone and card numbers, network addresses, keys and passwords, and names after a
+Emails, phone, card and bank account numbers, network addresses, keys and passwords, and names after a
 title are found by pattern; a name found so is also replaced where it stands without a title in the same text. Each gets a surrogate derived from a secret key and the value, so the same person or
 number gets the same one in every document, however it is punctuated. Surrogates look like what
 they replace: digits for digits, letters for letters of the same case, given names of the same
@@ -22,19 +22,24 @@ from cratedig.workspace import shared_dir
 
 _FEMALE = "Mrs|Ms|Miss|Madam|Frau|Señora|Madame|Mme|госпожа"
 _MALE = "Mr|Sir|Herr|Señor|Monsieur|господин"
-_SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?"
+_SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s?[=:]\s?[\"']?"
 #: A secret that is masked already: one sign over and over.
 _MASK = r"^([^\p{L}\d])\1*[.,;:)\]}>]*$"
+# Repeated groups are possessive: they take no more stack for long words, and nothing after them could match anyway.
 #: A capital and what follows it, without the ending of a possessive.
-_NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
+_LATER_PART = r"['-](?!s(?!\p{L}))\p{L}++"
+_NAME = rf"\p{{Lu}}(?:\p{{L}}++(?:{_LATER_PART})*+|(?:{_LATER_PART})++)"
+_HEX = r"[\da-fA-F]{1,4}"
 #: Capitalised words that can follow "Miss" or "Sir" in a title or heading and are no names.
 _NO_NAMES = "A All An And Any Are As At But By For From He Her His How If In Is It Its My No Not Of On One Or Our Out She So Some That The Their These They This Those To Was We What When Who With You Your".split()
 #: Patterns by kind, each with what may not stand before it; at one place the first that matches counts.
 PATTERNS = {
-    "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]+@[A-Za-z\d-]+(?:\.[A-Za-z\d-]+)+",
+    "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]+@[A-Za-z\d-]++(?:\.[A-Za-z\d-]++)++",
     "secret": _SECRET + r"[^\s\"']{6,}",
     "key": r"(?<![\p{L}\d])(?:(?:AKIA|ASIA)[A-Z\d]{16}|(?:gh[pousr]_|sk-)[A-Za-z\d_-]{16,})",
     "address": r"(?<![\p{L}\d]|\d\.)(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
+    "address6": rf"(?<![\p{{L}}\d:.])(?=[a-fA-F:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\p{{L}}\d:])",
+    "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2} ?[A-Z\d]{4} ?\d{4} ?\d{3}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{1,4}){0,6}(?![\p{L}\d])",
     "phone": r"(?:\+\d{1,3}[ .-]?|(?=\()|(?<!\d|\d[.-])|(?<=(?<!\d)1[.-]))(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     "social": r"(?<!\d|\d[.-])\d{3}-\d{2}-\d{4}(?!\d)",
     "card": r"(?<![\p{L}\d_%-]|\d\.)\d(?:[ -]?\d){12,18}(?!\d)",
@@ -42,7 +47,7 @@ PATTERNS = {
 }
 _P = PATTERNS
 # Looking at every character costs most, so a first look at the next one rules out most patterns.
-_ANY = rf"{_P['email']}|(?=[apstAPST]){_P['secret']}|(?=[AgsFHMSг])(?:{_P['key']}|{_P['name']})|(?=[\d+(])(?:{_P['address']}|{_P['phone']}|{_P['social']}|{_P['card']})"
+_ANY = rf"{_P['email']}|(?=[A-Z]{{2}}\d){_P['account']}|(?={_HEX}:){_P['address6']}|(?=[apstAPST]){_P['secret']}|(?=[AgsFHMSг])(?:{_P['key']}|{_P['name']})|(?=[\d+(])(?:{_P['address']}|{_P['phone']}|{_P['social']}|{_P['card']})"
 _MENTION = r"(?<![\p{L}\d])" + _NAME
 
 #: Beginnings and endings of invented names, by script and use.
@@ -71,7 +76,7 @@ def _parts(value: Column) -> Column:
     names = F.when(
         F.size(words) > 2, F.array(part("keep", F.concat(words[0], F.lit(" "))), part(gender, words[1]), part("keep", F.lit(" ")), part("family", words[2]))
     ).otherwise(F.array(part("keep", F.concat(words[0], F.lit(" "))), part("family", words[1])))
-    fixed = F.regexp_extract(value, f"^({_SECRET}|AKIA|ASIA|gh[pousr]_|sk-|\\+\\d{{1,3}}(?=[ .(-]))", 1)
+    fixed = F.regexp_extract(value, f"^({_SECRET}|AKIA|ASIA|gh[pousr]_|sk-|\\+\\d{{1,3}}(?=[ .(-])|[A-Z]{{2}}(?=\\d{{2}}[ A-Z\\d]+$))", 1)
     raw = F.substr(value, F.length(fixed) + 1)
     rest = F.array(part("keep", fixed), part(F.when(raw.rlike(_MASK), "keep").otherwise(kind), raw))
     return F.when(kind == "name", names).otherwise(rest)
@@ -80,7 +85,7 @@ def _parts(value: Column) -> Column:
 def _plain(kind: Column, value: Column) -> Column:
     """What tells a value from others of its kind: the digits of numbers, all but case of names and emails, else everything but signs at the end."""
     exact = F.regexp_replace(value, r"(?<=[\p{L}\d])[^\p{L}\d]+$", "")
-    return F.when(kind.isin("phone", "social", "card"), F.regexp_replace(value, r"\D", "")).when(kind.isin("secret", "key", "address"), exact).otherwise(F.lower(value))
+    return F.when(kind.isin("phone", "social", "card"), F.regexp_replace(value, r"\D", "")).when(kind == "account", F.regexp_replace(value, " ", "")).when(kind.isin("secret", "key", "address"), exact).otherwise(F.lower(value))
 
 
 def _number(digest: Column, at: Column | int, digits: int = 4) -> Column:
@@ -91,15 +96,19 @@ def _number(digest: Column, at: Column | int, digits: int = 4) -> Column:
 def _same_shape(raw: Column, digest: Column) -> Column:
     """Digits for digits and letters for letters, the same ones however the value is punctuated."""
 
-    def other(c: Column, i: Column) -> Column:
-        place = F.length(F.regexp_replace(F.substr(raw, F.lit(1), i), r"[^\p{L}\d]", ""))
-        n = _number(digest, place % 60 + 1)
-        letter = F.substr(F.lit("abcdefghijklmnopqrstuvwxyz"), n % 26 + 1, F.lit(1))
-        return F.when(c.rlike(r"\d"), (n % 10).cast("string")).when(c.rlike(r"\p{Lu}"), F.upper(letter)).when(c.rlike(r"\p{L}"), letter).otherwise(c)
+    def other(place) -> Column:
+        def one(c: Column, i: Column) -> Column:
+            n = _number(digest, place(i) % 60 + 1)
+            letter = F.substr(F.lit("abcdefghijklmnopqrstuvwxyz"), n % 26 + 1, F.lit(1))
+            return F.when(c.rlike(r"\d"), (n % 10).cast("string")).when(c.rlike(r"\p{Lu}"), F.upper(letter)).when(c.rlike(r"\p{L}"), letter).otherwise(c)
+
+        return F.array_join(F.transform(F.split(shape, ""), one), "")
 
     # Signs alone would stand for themselves.
     shape = F.when(raw.rlike(r"[\p{L}\d]"), raw).otherwise(F.regexp_replace(raw, ".", "x"))
-    return F.array_join(F.transform(F.split(shape, ""), other), "")
+    # Numbers are short. In long secrets signs count too, as looking back from every place would take too long.
+    plain = other(lambda i: F.length(F.regexp_replace(F.substr(raw, F.lit(1), i), r"[^\p{L}\d]", "")))
+    return F.when(F.length(raw) < 60, plain).otherwise(other(lambda i: i))
 
 
 def _name(kind: Column, raw: Column, digest: Column, attempt: Column) -> Column:
@@ -117,22 +126,29 @@ def _name(kind: Column, raw: Column, digest: Column, attempt: Column) -> Column:
     return chosen
 
 
-def _surrogate(key: str) -> Column:
-    """The surrogate of a row (kind, plain, raw, attempt)."""
-    kind, raw, attempt = F.col("kind"), F.col("raw"), F.col("attempt")
-    digest = F.sha2(F.concat_ws("|", F.lit(key), F.when(kind.isin("female", "male"), "given").otherwise(kind), "plain", attempt.cast("string")), 256)
-    octets = [(_number(digest, 4 * i + 1) % (223 if i == 0 else 254) + 1).cast("string") for i in range(4)]
+def _digest(key: str) -> Column:
+    """What the surrogate of a row (kind, plain, attempt) is made from."""
+    kind = F.when(F.col("kind").isin("female", "male"), "given").otherwise(F.col("kind"))
+    return F.sha2(F.concat_ws("|", F.lit(key), kind, "plain", F.col("attempt").cast("string")), 256)
+
+
+def _surrogate() -> Column:
+    """The surrogate of a row (kind, raw, attempt, digest)."""
+    kind, raw, attempt, digest = (F.col(c) for c in ("kind", "raw", "attempt", "digest"))
+    # Addresses of ranges that are reserved or private, so that no stranger has them.
+    octets = [(_number(digest, 4 * i + 1) % (15 if i == 0 else 254) + (240 if i == 0 else 1)).cast("string") for i in range(4)]
+    hextets = F.concat(F.lit("fd"), F.substr(digest, F.lit(1), F.lit(2)), *[F.concat(F.lit(":" if i < 4 else "::"), F.substr(digest, F.lit(4 * i), F.lit(4))) for i in range(1, 5)])
     mail = F.concat(F.translate(F.substr(digest, F.lit(1), F.lit(12)), "0123456789", "ghijklmnop"), F.lit("@example.org"))
     # Where a short shape has no free value left, digits are added.
     more = F.translate(F.substr(digest, F.lit(1), F.floor(attempt / 3).cast("int")), "abcdef", "012345")
-    return F.when(kind == "email", mail).when(kind == "address", F.concat_ws(".", *octets)).when(kind.isin("female", "male", "family"), _name(kind, raw, digest, attempt)).otherwise(F.concat(_same_shape(raw, digest), more))
+    return F.when(kind == "email", mail).when(kind == "address", F.concat_ws(".", *octets)).when(kind == "address6", hextets).when(kind.isin("female", "male", "family"), _name(kind, raw, digest, attempt)).otherwise(F.concat(_same_shape(raw, digest), more))
 
 
 def distinct_surrogates(parts: DataFrame, key: str) -> DataFrame:
     """`parts` (kind, raw), without repeats, and a surrogate for each: distinct values get distinct ones, none of them real."""
     rows = parts.distinct().withColumns({"plain": _plain(F.col("kind"), F.col("raw")), "attempt": F.lit(0)})
     while True:
-        made = rows.withColumn("surrogate", _surrogate(key)).withColumn("out", _plain(F.col("kind"), F.col("surrogate"))).checkpoint()
+        made = rows.withColumn("digest", _digest(key)).withColumn("surrogate", _surrogate()).withColumn("out", _plain(F.col("kind"), F.col("surrogate"))).checkpoint()
         first = made.groupBy("kind", "out").agg(F.min("plain").alias("owner"))
         real = made.select("kind", F.col("plain").alias("out")).distinct().withColumn("real", F.lit(True))
         clash = made.join(first, ["kind", "out"]).join(real, ["kind", "out"], "left").where("plain <> owner or real")
