@@ -3,6 +3,11 @@
 Each step takes the session, the documents that the step before kept, and the folder of the
 other tables, and returns the documents it keeps. Results are written and read again
 between steps, so a later step never repeats an earlier one.
+
+Null and empty texts count as texts without words: they are near-duplicates of each other, so one of them
+at most goes on, and takes one token. Of repeated rows, and of documents that share an id and their text, one stays; ties
+go to the smallest id, null last. Further columns, whatever their names, stay until packing,
+which returns places of tokens instead of documents. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -10,7 +15,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cratedig.llm import decontaminate, packing, quality, simhash, surrogates, tokens
 from cratedig.workspace import new_run_dir
@@ -19,8 +23,7 @@ from cratedig.workspace import new_run_dir
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit(quality.labelled_sample(docs, spark.read.parquet(f"{base}/labels.parquet"), "quality"))
-    scored = quality.score_documents(docs, model, out="quality score")
-    return scored.where(F.col("quality score") >= quality.THRESHOLD).drop("quality score")
+    return quality.keep_good(docs, model)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
