@@ -23,6 +23,7 @@ from cratedig.operators import integrity as C
 from cratedig.operators import normalize as N
 from cratedig.operators import reports as R
 from cratedig.operators import snapshot_diff as D
+from cratedig.operators import swaps as SP
 from cratedig.operators import uploads as UP
 from cratedig.plans import load as L
 from cratedig.plans import script as P
@@ -170,6 +171,14 @@ def mutual_swaps(spark: SparkSession, base: str) -> DataFrame:
     return A.mutual_swaps(catalog_from_dir(spark, base))
 
 
+def swap_plan(spark: SparkSession, base: str) -> DataFrame:
+    return SP.swap_plan(catalog_from_dir(spark, base))
+
+
+def swap_rings(spark: SparkSession, base: str) -> DataFrame:
+    return SP.swap_rings(catalog_from_dir(spark, base))
+
+
 def spare_copies(spark: SparkSession, base: str) -> DataFrame:
     return A.spare_copies(catalog_from_dir(spark, base))
 

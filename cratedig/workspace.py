@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,3 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """The name of a new folder for one run of `job` under the shared directory."""
     return f"{shared_dir(spark)}/cratedig/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """The frame written to a new folder and read from there: nothing before it runs again, and its true size is known to later joins."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
