@@ -28,6 +28,12 @@ def feed_from_lines(lines: DataFrame, feed: str) -> DataFrame:
     return lines.where((F.col("feed") == feed) & (F.col("line_no") != 1)).select(*checked_fields(feed, message))
 
 
+def changed_records(changes: DataFrame, feed: str) -> DataFrame:
+    """The records of a feed that its next delivery (change_id, feed, action, line) drops or adds."""
+    message = F.format_string(f"malformed change of {feed}: change %s", "change_id")
+    return changes.where(F.col("feed") == feed).select(*checked_fields(feed, message))
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame, feed: str) -> DataFrame:
     """A feed after its next delivery (change_id, feed, action, line).
 

@@ -14,15 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.operators import accounts as AC
+from cratedig.operators import affinity as AF
+from cratedig.operators import album_documents as AD
 from cratedig.operators import analytics as A
 from cratedig.operators import audit as U
 from cratedig.operators import catalog_requests as CR
+from cratedig.operators import closest as CL
 from cratedig.operators import feed_files as FF
 from cratedig.operators import feed_quality as Q
 from cratedig.operators import integrity as C
 from cratedig.operators import normalize as N
+from cratedig.operators import ownership_cube as OC
+from cratedig.operators import people as PE
 from cratedig.operators import reports as R
 from cratedig.operators import snapshot_diff as D
+from cratedig.operators import stats_upkeep as ST
 from cratedig.operators import swaps as SP
 from cratedig.operators import uploads as UP
 from cratedig.plans import load as L
@@ -33,10 +39,11 @@ from cratedig.sources import snapshot as S
 from cratedig.sources.feeds import read_table, table_path
 from cratedig.streaming import audit as SA
 from cratedig.streaming import owns as SO
+from cratedig.streaming import sessions as SS
 from cratedig.streaming import uploads as SU
 from cratedig.streaming import wish_alerts as SW
 from cratedig.streaming.sources import stream_table
-from cratedig.workspace import new_run_dir
+from cratedig.workspace import new_run_dir, written
 
 # Standard report parameters.
 OWNER = "Amparo Villalba Roca"
@@ -179,6 +186,20 @@ def swap_rings(spark: SparkSession, base: str) -> DataFrame:
     return SP.swap_rings(catalog_from_dir(spark, base))
 
 
+def album_affinity(spark: SparkSession, base: str, min_both: int = 10) -> DataFrame:
+    return AF.album_affinity(catalog_from_dir(spark, base), min_both)
+
+
+def album_documents(spark: SparkSession, base: str) -> DataFrame:
+    return AD.album_documents(catalog_from_dir(spark, base))
+
+
+def ownership_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Copies and owners by format, country and decade, and all subtotals; the cells they follow from go to <run>/cells."""
+    cells = OC.ownership_cells(catalog_from_dir(spark, base).owns)
+    return OC.ownership_cube(written(cells, f"{new_run_dir(spark, 'ownership_cube')}/cells"))
+
+
 def spare_copies(spark: SparkSession, base: str) -> DataFrame:
     return A.spare_copies(catalog_from_dir(spark, base))
 
@@ -225,6 +246,17 @@ def shared_emails(spark: SparkSession, base: str) -> DataFrame:
     return Q.shared_emails(N.build_users(read_table(spark, base, "member_feed")))
 
 
+def same_person(spark: SparkSession, base: str) -> DataFrame:
+    return PE.same_person(read_table(spark, base, "member_feed"))
+
+
+def closest_editions(spark: SparkSession, base: str) -> DataFrame:
+    """What owned rows and uploaded lines that name no catalog edition probably meant."""
+    parsed, _ = UP.parse_uploads(read_table(spark, base, "upload_lines"))
+    described = CL.described_editions(read_table(spark, base, "owned_feed"), parsed)
+    return CL.closest_editions(described, catalog_from_dir(spark, base).editions)
+
+
 def duration_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return Q.duration_anomalies(read_table(spark, base, "track_feed"))
 
@@ -345,6 +377,29 @@ def catalog_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def stats_from_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the stored collection statistics up to date with the next delivery; one row per member who has or had any.
+
+    Counts by year and statistics are published as snapshots under <run>/statistics, before and after. The
+    next delivery goes on from the later counts.
+    """
+    run, feeds = new_run_dir(spark, "stats_from_changes"), Feeds.from_dir(spark, base)
+
+    def publish(by_year: DataFrame) -> dict[str, DataFrame]:
+        path = S.new_snapshot_path(f"{run}/statistics")
+        counts = written(by_year, f"{path}/by_year")
+        S.write_tables({"statistics": ST.statistics(counts)}, path)
+        S.publish(spark, path, {"tables": ["by_year", "statistics"]})
+        return S.read_snapshot(spark, path)
+
+    before = publish(ST.editions_by_year(N.build_owns(feeds["owned_feed"], feeds["member_feed"])))
+    lines = spark.read.schema(FEED_CHANGES_SCHEMA).parquet(table_path(base, "feed_changes"))
+    changed = {f: written(FF.changed_records(lines, f), f"{run}/changed/{f}") for f in ("owned_feed", "member_feed")}
+    owned, members = [(feeds[f], FF.apply_changes(feeds[f], lines, f)) for f in changed]
+    after = publish(ST.updated(before["by_year"], ST.changes_by_year(owned, members, *changed.values())))
+    return ST.compare(before["statistics"], after["statistics"])
+
+
 def run_catalog_script(spark: SparkSession, base: str, catalog: str | None = None) -> DataFrame:
     """Load the catalog, then write the twelve standard reports beside it; one row per report with its row count."""
     _, reports = P.run_catalog_script(spark, Feeds.from_dir(spark, base), catalog or new_run_dir(spark, "catalog"))
@@ -502,6 +557,13 @@ def audit_daily_activity(spark: SparkSession, base: str, run: str | None = None)
     return SA.daily_activity(spark, _run_stream(lambda s, c: SA.start_daily_activity(changes, s, c), run))
 
 
+def audit_sessions(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    """Bursts of valid change records by one actor, kept up by a stream."""
+    changes = stream_table(spark, base, "audit_changes")
+    run = run or new_run_dir(spark, "audit_sessions")
+    return SS.all_sessions(spark, _run_stream(lambda s, c: SS.start_sessions(changes, s, c), run))
+
+
 def owned_stream_upsert(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Owns built by streaming the owned-copy rows against fixed members and editions."""
     run = run or new_run_dir(spark, "owned_stream_upsert")
