@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.schema import FEED_SCHEMAS
-from cratedig.sources.csv_lines import split_line
-
-
-def checked_fields(feed: str, message: Column) -> list[Column]:
-    """The fields of a feed's record from its `line`; a malformed line fails the job with `message`."""
-    names = FEED_SCHEMAS[feed].names
-    ok, values = split_line(F.col("line"), len(names))
-    return [F.when(F.coalesce(ok, F.lit(False)), v).otherwise(F.raise_error(message)).alias(n) for v, n in zip(values, names)]
+from cratedig.sources.csv_lines import split_lines
 
 
 def feed_from_lines(lines: DataFrame, feed: str) -> DataFrame:
@@ -25,13 +18,13 @@ def feed_from_lines(lines: DataFrame, feed: str) -> DataFrame:
     job with its file and line number.
     """
     message = F.format_string(f"malformed line in a file of {feed}: file %s, line %s", "file_id", "line_no")
-    return lines.where((F.col("feed") == feed) & (F.col("line_no") != 1)).select(*checked_fields(feed, message))
+    return split_lines(lines.where((F.col("feed") == feed) & (F.col("line_no") != 1)), FEED_SCHEMAS[feed].names, message=message)
 
 
 def changed_records(changes: DataFrame, feed: str) -> DataFrame:
     """The records of a feed that its next delivery (change_id, feed, action, line) drops or adds."""
     message = F.format_string(f"malformed change of {feed}: change %s", "change_id")
-    return changes.where(F.col("feed") == feed).select(*checked_fields(feed, message))
+    return split_lines(changes.where(F.col("feed") == feed), FEED_SCHEMAS[feed].names, message=message)
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, feed: str) -> DataFrame:
@@ -40,11 +33,9 @@ def apply_changes(rows: DataFrame, changes: DataFrame, feed: str) -> DataFrame:
     Every 'drop' removes all rows equal to it in all fields, null equal to null; then
     every 'add' adds one row.
     """
-    fields = checked_fields(feed, F.format_string(f"malformed change of {feed}: change %s", "change_id"))
-    own = changes.where(F.col("feed") == feed)
-    dropped = own.where("action = 'drop'").select(*fields).distinct().alias("dropped")
+    dropped = changed_records(changes.where("action = 'drop'"), feed).distinct().alias("dropped")
     same = reduce(Column.__and__, [F.col(f"rows.{c}").eqNullSafe(F.col(f"dropped.{c}")) for c in rows.columns])
-    return rows.alias("rows").join(dropped, same, "left_anti").unionByName(own.where("action = 'add'").select(*fields))
+    return rows.alias("rows").join(dropped, same, "left_anti").unionByName(changed_records(changes.where("action = 'add'"), feed))
 
 
 def compare_copies(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ malformed. All of it runs as JVM expressions, with no Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,22 +28,27 @@ def raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(r"\G(" + RAW_FIELD + ");"), 1)
 
 
-def balanced(line: Column) -> Column:
-    """True when the whole line splits into fields, i.e. every quoted section closes."""
-    return F.concat(line, F.lit(";")).rlike("^(?:" + RAW_FIELD + ";)*+\\z")
-
-
 def field_value(raw: Column) -> Column:
     """The value of one raw field: quotes removed, doubled quotes undone, bare NULL as null."""
     unquoted = F.replace(F.regexp_replace(raw, QUOTED_SECTION, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(raw == F.lit(NULL_TEXT), F.lit(None).cast("string")).otherwise(unquoted)
+    return F.when(raw == F.lit(NULL_TEXT), F.lit(None).cast("string")).when(raw.contains('"'), unquoted).otherwise(raw)
 
 
-def split_line(line: Column, n_fields: int) -> tuple[Column, list[Column]]:
-    """(well_formed, [field values]) of a line expected to hold `n_fields` fields."""
-    raw = raw_fields(line)
-    ok = balanced(line) & (F.size(raw) == n_fields)
-    return ok, [field_value(F.get(raw, i)) for i in range(n_fields)]
+def split_lines(lines: DataFrame, names: Sequence[str], *keep: Column | str, message: Column | None = None) -> DataFrame:
+    """`keep` and the named fields of each `line`; a malformed line fails the job with `message`.
+
+    Without a message, the column `well_formed` tells instead. Each line is split once, into a column
+    of its own: Spark would repeat an expression for every field that it is part of.
+    """
+    kept = [F.col(c) if isinstance(c, str) else c for c in keep]
+    split = lines.withColumn("_raw", raw_fields(F.col("line")))
+    # The fields cover the whole line unless its quotes don't balance.
+    whole = F.length(F.array_join("_raw", ";")) == F.length("line")
+    split = split.withColumn("_ok", F.coalesce(whole & (F.size("_raw") == len(names)), F.lit(False)))
+    values = [field_value(F.get("_raw", F.lit(i))) for i in range(len(names))]
+    if message is None:
+        return split.select(*kept, F.col("_ok").alias("well_formed"), *[v.alias(n) for v, n in zip(values, names)])
+    return split.select(*kept, *[F.when(F.col("_ok"), v).otherwise(F.raise_error(message)).alias(n) for v, n in zip(values, names)])
 
 
 class MalformedFeed(ValueError):
@@ -67,10 +74,4 @@ def read_loader_csv(spark: SparkSession, path: str, schema: StructType, strict:
     if strict:
         blank = blank.where(F.raise_error(F.lit("malformed feed line: a blank line")).isNotNull())
     lines = lines.where(F.col("line").isNotNull()).unionByName(blank.select(F.col("value").alias("line")))
-    ok, values = split_line(F.col("line"), len(schema.fields))
-    cols = [v.alias(f.name) for v, f in zip(values, schema.fields)]
-    if strict:
-        bad = F.concat(F.lit("malformed feed line: "), F.col("line"))
-        cols = [F.when(~ok, F.raise_error(bad)).otherwise(c).alias(f.name) for c, f in zip(cols, schema.fields)]
-        return lines.select(*cols)
-    return lines.select(ok.alias("well_formed"), *cols)
+    return split_lines(lines, schema.names, message=F.concat(F.lit("malformed feed line: "), F.col("line")) if strict else None)

@@ -3,11 +3,10 @@
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
 from cratedig.operators import uploads as UP
 from cratedig.schema import FEED_SCHEMAS
-from cratedig.sources.csv_lines import read_loader_csv, split_line
+from cratedig.sources.csv_lines import read_loader_csv, split_lines
 from cratedig.sources.feeds import read_table
 from tests.conftest import data_dir
 
@@ -63,12 +62,11 @@ LINES = [
 def test_split_matches_brute_force(spark, line):
     expected = brute_force_split(line)
     n = 3 if expected is None else len(expected)
-    ok, values = split_line(F.col("line"), n)
-    row = spark.createDataFrame([(line,)], "line string").select(ok.alias("ok"), *[v.alias(f"f{i}") for i, v in enumerate(values)]).first()
+    row = split_lines(spark.createDataFrame([(line,)], "line string"), [f"f{i}" for i in range(n)]).first()
     if expected is None:
-        assert row.ok is False
+        assert row.well_formed is False
     else:
-        assert row.ok is True
+        assert row.well_formed is True
         assert [row[f"f{i}"] for i in range(n)] == expected
 
 
