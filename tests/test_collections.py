@@ -27,6 +27,15 @@ def test_affinity_needs_more_than_chance(spark):
     assert AF.album_affinity(catalog(spark, owned_feed=rows, member_feed=members), 5).count() == 0
 
 
+def test_affinity_counts_each_pair_in_one_meeting_of_blocks(spark):
+    """Made up: half of the members own all even albums, the others all odd ones."""
+    rows = [(f"m{i}", f"t{k}", "1990", "1990", "UK", "CD", "M") for i in range(12) for k in range(8) if i % 2 == k % 2]
+    members = [(f"m{i}", f"m{i}", "a@mail.test", "x") for i in range(12)]
+    found = AF.album_affinity(catalog(spark, owned_feed=rows, member_feed=members), 3, block=10).collect()
+    pairs = [(f"t{a}", 1990, f"t{b}", 1990, 6, 6, 6, 2.0) for a in range(8) for b in range(a + 2, 8, 2)]
+    assert sorted(map(tuple, found)) == sorted(pairs)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_documents_equal_sql(spark, sf):
     def plain(value):
