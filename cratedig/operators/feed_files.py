@@ -39,12 +39,16 @@ def apply_changes(rows: DataFrame, changes: DataFrame, feed: str) -> DataFrame:
 
 
 def compare_copies(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Every distinct row with n_first and n_second, its number of occurrences in either copy; null equals null."""
+    """Every distinct row with n_first and n_second, its number of occurrences in either copy; null equals null.
+
+    Most rows occur once in a copy, so counting them before the shuffle would only fill the memory of the tasks that
+    read: files are small for the number of rows they hold. Rows are dealt out first and counted there.
+    """
     columns = first.columns
     both = first.withColumns({"n_first": F.lit(1), "n_second": F.lit(0)}).unionByName(
         second.select(*columns).withColumns({"n_first": F.lit(0), "n_second": F.lit(1)})
     )
-    return both.groupBy(*columns).agg(F.sum("n_first").alias("n_first"), F.sum("n_second").alias("n_second"))
+    return both.repartition(*columns).groupBy(*columns).agg(F.sum("n_first").alias("n_first"), F.sum("n_second").alias("n_second"))
 
 
 def reconciliation(feed: str, compared: DataFrame) -> DataFrame:

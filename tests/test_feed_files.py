@@ -33,3 +33,10 @@ def test_repeats_match_one_to_one(spark):
 def test_malformed_line_is_named(spark, line):
     with pytest.raises((PySparkException, Py4JJavaError), match="file 7, line 3"):
         FF.feed_from_lines(_lines(spark, "sol;Tide;1971", line), "wish_feed").collect()
+
+
+def test_tasks_that_read_keep_no_rows(spark):
+    """Rows are counted after they are dealt out: counts made while reading would hold a whole file's rows in memory."""
+    rows = spark.read.schema(FEED_SCHEMAS["owned_feed"]).parquet(f"{data_dir('sf0.001')}/owned_feed.parquet")
+    plan = FF.compare_copies(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
