@@ -87,11 +87,14 @@ class TableLog(BatchLog):
     def _latest(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         values = [c for c in self.schema.names if c not in self.key]
         rows = spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+        if len(paths) < 2:
+            # Each folder holds a key once.
+            return rows
         newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
         return newest.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
     def upsert(self, spark: SparkSession, batch_id: int, rows: DataFrame) -> None:
-        """Commit the new versions of the keys that a batch changed."""
+        """Commit the new versions of the keys that a batch changed, one row for each."""
         versions = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
         folders = [*self.meta_before(spark, batch_id).get("folders", []), self.write("changes", batch_id, versions)]
         if len(folders) > self.compact_every:

@@ -32,6 +32,15 @@ def _year(c: str):
     return F.col(c).try_cast("int")
 
 
+def _any_key(rows: DataFrame) -> dict | None:
+    """The smallest owned-edition key, or None without rows.
+
+    A limit would look through a few partitions at a time, which takes longest when there is nothing to find.
+    """
+    found = rows.agg(F.min(F.struct(*OWNS_KEY))).first()[0]
+    return found and found.asDict()
+
+
 def start_owned_stream(
     owned: DataFrame, members: DataFrame, editions: DataFrame, sink_root: str, checkpoint: str,
     trigger: dict | None = None,
@@ -58,12 +67,10 @@ def start_owned_stream(
             return
         kept = salted_join(batch, names, ["username"], EDITION_KEY, "left_semi").persist()
         try:
-            bad = kept.where(F.col("_bad")).select(*OWNS_KEY).limit(1).collect()
-            if bad:
-                raise IntegrityError(f"owned row has a year that is not an integer: {bad[0].asDict()}")
-            missing = kept.join(known, on=list(EDITION_KEY), how="left_anti").select(*OWNS_KEY).limit(1).collect()
-            if missing:
-                raise IntegrityError(f"owned row names no catalog edition: {missing[0].asDict()}")
+            if bad := _any_key(kept.where(F.col("_bad"))):
+                raise IntegrityError(f"owned row has a year that is not an integer: {bad}")
+            if missing := _any_key(kept.join(known, on=list(EDITION_KEY), how="left_anti")):
+                raise IntegrityError(f"owned row names no catalog edition: {missing}")
             log.upsert(spark, batch_id, kept)
         finally:
             kept.unpersist()

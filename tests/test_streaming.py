@@ -153,3 +153,11 @@ def test_table_log_reads_few_folders_after_many_batches(spark, scratch):
         log.upsert(spark, i, spark.createDataFrame([("all", i), (f"only {i}", i)], schema))
     assert {(r.k, r.n) for r in log.table(spark).collect()} == {("all", 5), *((f"only {i}", i) for i in range(6))}
     assert len(log.last_meta(spark)["folders"]) <= 2
+
+
+def test_table_of_one_folder_is_read_as_it_is(spark, scratch):
+    log = TableLog(f"{scratch}/log", ["k"], StructType([StructField("k", StringType()), StructField("v", LongType())]))
+    log.upsert(spark, 0, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"))
+    assert "Exchange" not in log.table(spark)._jdf.queryExecution().executedPlan().toString()
+    log.upsert(spark, 1, spark.createDataFrame([("b", 3)], "k string, v long"))
+    assert sorted(map(tuple, log.table(spark).collect())) == [("a", 1), ("b", 3)]
