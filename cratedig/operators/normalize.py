@@ -94,12 +94,19 @@ def member_names(member_feed: DataFrame) -> DataFrame:
     return member_feed.select("username").where(F.col("username").isNotNull())
 
 
+def _of_members(rows: DataFrame, member_feed: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Rows of known members, and the columns to group by besides username and title so that rows stay where they are."""
+    known = salted_join(rows, member_names(member_feed), ["username"], ["title"], "left_semi", keep_salt=True)
+    return known, [c for c in known.columns if c not in rows.columns]
+
+
+def _typed_owned(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.select("username", "title", typed_year("release_year"), "format", typed_year("edition_year"), "country", "grade", *more)
+
+
 def owned_rows(owned_feed: DataFrame, member_feed: DataFrame) -> DataFrame:
     """Owned rows of known members with both years cast, before choosing one per key."""
-    known = salted_join(owned_feed, member_names(member_feed), ["username"], ["title", "edition_year"], "left_semi")
-    return known.select(
-        "username", "title", typed_year("release_year"), "format", typed_year("edition_year"), "country", "grade"
-    )
+    return _typed_owned(_of_members(owned_feed, member_feed)[0])
 
 
 def build_owns(owned_feed: DataFrame, member_feed: DataFrame) -> DataFrame:
@@ -108,20 +115,19 @@ def build_owns(owned_feed: DataFrame, member_feed: DataFrame) -> DataFrame:
     Rows of unknown members are dropped. Whether each key names a catalog
     edition is a separate check (see integrity.require_references).
     """
+    known, dealt = _of_members(owned_feed, member_feed)
     return (
-        owned_rows(owned_feed, member_feed)
-        .groupBy("username", *EDITION_KEY)
+        _typed_owned(known, *dealt)
+        .groupBy("username", *EDITION_KEY, *dealt)
         .agg(min_nulls_first("grade").alias("grade"))
+        .drop(*dealt)
     )
 
 
 def build_wants(wish_feed: DataFrame, member_feed: DataFrame) -> DataFrame:
     """Distinct (title, release_year, username) wished by known members."""
-    return (
-        salted_join(wish_feed, member_names(member_feed), ["username"], ["title", "release_year"], "left_semi")
-        .select("title", typed_year("release_year"), "username")
-        .distinct()
-    )
+    known, dealt = _of_members(wish_feed, member_feed)
+    return known.select("title", typed_year("release_year"), "username", *dealt).distinct().drop(*dealt)
 
 
 # Oracle SQL (DuckDB dialect, over the feeds registered as views) stating

@@ -26,7 +26,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner", salts: int = SALTS
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner", salts: int = SALTS, keep_salt: bool = False
 ) -> DataFrame:
     """left.join(right, on, how) for keys that may hold a large share of the rows of `left`.
 
@@ -34,14 +34,17 @@ def salted_join(
     larger one is repeated once per salt, and the left rows of a key are dealt over
     the salts by a hash of their `spread` columns, so no key meets in one task.
     Every left row has one salt, so inner, left, left_semi and left_anti joins give
-    the same rows either way. Left rows that agree in `on` and `spread` stay together.
+    the same rows either way. Left rows that agree in `on` and `spread` stay together:
+    with `keep_salt`, a column `_salt` is left where rows were dealt, and grouping by
+    it besides these columns needs no further shuffle.
     """
     on = list(on)
     if fits_broadcast(right):
         return left.join(right, on=on, how=how)
     dealt = left.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
     copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies.hint("merge"), on=[*on, "_salt"], how=how).drop("_salt")
+    joined = dealt.join(copies.hint("merge"), on=[*on, "_salt"], how=how)
+    return joined if keep_salt else joined.drop("_salt")
 
 
 def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -41,26 +41,31 @@ def _years(df: DataFrame) -> DataFrame:
     return df.withColumns({y: F.col(y).try_cast("int") for y in ("release_year", "edition_year")})
 
 
-def changes_by_year(owned: tuple[DataFrame, DataFrame], members: tuple[DataFrame, DataFrame], changed_owned: DataFrame, changed_members: DataFrame) -> DataFrame:
+def moved_members(members: tuple[DataFrame, DataFrame], changed: DataFrame) -> DataFrame:
+    """Usernames that come or go with a delivery: from the member feed before and after it, and the rows that it drops or adds."""
+    touched = changed.select("username").where("username is not null").distinct()
+    there = [member_names(m).join(touched, "username", "left_semi").distinct() for m in members]
+    return there[0].exceptAll(there[1]).unionByName(there[1].exceptAll(there[0]))
+
+
+def touched_rows(owned: DataFrame, moved: DataFrame, changed: DataFrame) -> DataFrame:
+    """Rows of the owned feed that belong to `moved` members or hold an edition that the delivery drops or adds for its owner.
+
+    A row that does both comes twice, which owned editions do not show.
+    """
+    keys = _years(changed.select(*_OWNED)).distinct().alias("key")
+    own = {c: F.col(f"own.{c}").try_cast("int") if c.endswith("_year") else F.col(f"own.{c}") for c in _OWNED}
+    named = owned.alias("own").join(keys, reduce(Column.__and__, [own[c].eqNullSafe(F.col(f"key.{c}")) for c in _OWNED]), "left_semi")
+    return salted_join(owned, moved, ["username"], ["title", "edition_year"], "left_semi").unionByName(named)
+
+
+def changes_by_year(owned: tuple[DataFrame, DataFrame], members: tuple[DataFrame, DataFrame]) -> DataFrame:
     """(username, release_year, n): what a delivery adds to the counts by year, or takes off.
 
-    `owned` and `members` are the feeds before and after it, the others the rows that it drops or adds.
+    `owned` has the touched rows of the owned feed before and after it, `members` the member feed.
     """
-    touched = changed_members.select("username").where("username is not null").distinct()
-    there = [member_names(m).join(touched, "username", "left_semi").distinct() for m in members]
-    moved = there[0].exceptAll(there[1]).unionByName(there[1].exceptAll(there[0]))
-    keys = _years(changed_owned.select(*_OWNED)).distinct().alias("key")
-
-    def part(rows: DataFrame, members: DataFrame, sign: int) -> DataFrame:
-        typed = _years(rows).alias("own")
-        same = reduce(Column.__and__, [F.col(f"own.{c}").eqNullSafe(F.col(f"key.{c}")) for c in _OWNED])
-        of_moved = salted_join(rows, moved, ["username"], ["title", "edition_year"], "left_semi")
-        named = typed.join(keys, same, "left_semi").withColumns({y: F.col(y).cast("string") for y in ("release_year", "edition_year")})
-        owns = build_owns(of_moved.select(*rows.columns).unionByName(named.select(*rows.columns)), members)
-        return editions_by_year(owns).withColumn("n", sign * F.col("n"))
-
-    both = part(owned[0], members[0], -1).unionByName(part(owned[1], members[1], 1))
-    return both.groupBy("username", "release_year").agg(F.sum("n").alias("n")).where("n <> 0")
+    parts = [editions_by_year(build_owns(o, m)).withColumn("n", sign * F.col("n")) for o, m, sign in zip(owned, members, (-1, 1))]
+    return parts[0].unionByName(parts[1]).groupBy("username", "release_year").agg(F.sum("n").alias("n")).where("n <> 0")
 
 
 def updated(by_year: DataFrame, changes: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 import pytest
 
 from cratedig.operators import feed_files as FF
+from cratedig.operators import stats_upkeep as ST
 from cratedig.operators.reports import collection_stats
 from cratedig.plans import jobs
 from cratedig.plans.catalog import Catalog, Feeds
-from cratedig.schema import FEED_CHANGES_SCHEMA
+from cratedig.schema import FEED_CHANGES_SCHEMA, FEED_SCHEMAS
 from tests.conftest import data_dir
 from tests.fixtures import write_feeds
 
@@ -41,3 +42,11 @@ def test_each_kind_of_change(spark, scratch):
         ("noa", 2, 1971, 1991, 1981, "changed"), ("iker", 2, 1990, 1990, 1990, "same"), ("lua", None, None, None, None, "gone"),
         ("NOA", 1, 1971, 1971, 1971, "new"), ("sol", 1, 1991, 1991, 1991, "new"),
     }
+
+
+def test_only_touched_rows_are_looked_at_again(spark):
+    """Made-up rows: one of a member who comes, one of a changed edition with its year written otherwise, and two others."""
+    owned = spark.createDataFrame([(u, t, y, "1991", "UK", "CD", "M") for u, t, y in (("new", "A", "1990"), ("old", "B", "01990"), ("old", "C", "1990"), (None, "B", "1990"))], FEED_SCHEMAS["owned_feed"])
+    changed = spark.createDataFrame([("old", "B", "1990", "1991", "UK", "CD", "G")], FEED_SCHEMAS["owned_feed"])
+    moved = spark.createDataFrame([("new",)], "username string")
+    assert sorted(tuple(r)[:3] for r in ST.touched_rows(owned, moved, changed).select("username", "title", "release_year").collect()) == [("new", "A", "1990"), ("old", "B", "01990")]
