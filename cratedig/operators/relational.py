@@ -43,7 +43,9 @@ def salted_join(
         return left.join(right, on=on, how=how)
     dealt = left.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
     copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    joined = dealt.join(copies.hint("merge"), on=[*on, "_salt"], how=how)
+    # Where only the keys of the right side matter, those of a task fit in a hash table, and the left rows need no sorting.
+    method = "shuffle_hash" if how in ("left_semi", "left_anti") else "merge"
+    joined = dealt.join(copies.hint(method), on=[*on, "_salt"], how=how)
     return joined if keep_salt else joined.drop("_salt")
 
 

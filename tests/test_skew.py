@@ -50,7 +50,8 @@ def test_rows_are_dealt_once_to_find_members_and_repeats(spark, no_broadcast):
     wished = spark.createDataFrame([("a", "T", y) for y in ("1990", "01990", "1991")], FEED_SCHEMAS["wish_feed"])
     members = spark.createDataFrame([("A", "a", "a@example.com", "x")], FEED_SCHEMAS["member_feed"])
     for built in (N.build_owns(owned, members), N.build_wants(wished, members)):
-        assert built._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        plan = built._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" not in plan
         assert sorted(r.release_year for r in built.collect()) == [1990, 1991]
 
 
