@@ -76,3 +76,15 @@ def test_salted_join_equals_plain_join(spark, no_broadcast, how):
     got, want = salted_join(left, right, ["k"], ["v"], how), left.join(right, "k", how)
     assert got.columns == want.columns
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_only_hot_keys_are_repeated(spark, no_broadcast, how):
+    left = spark.createDataFrame([*(("a", i) for i in range(40)), ("b", 3), ("b", 4), (None, 4), ("c", None)], "k string, v int")
+    right = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z"), (None, "n"), ("d", "q")], "k string, w string")
+    hot = spark.createDataFrame([("a",)], "k string")
+    got, want = salted_join(left, right, ["k"], ["v"], how, keep_salt=True, hot=hot), left.join(right, "k", how)
+    assert got.where("k = 'a'").select("_salt").distinct().count() > 1 or how == "left_anti"
+    assert got.where("k <> 'a' and _salt <> 0").isEmpty()
+    got = got.select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
