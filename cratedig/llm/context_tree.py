@@ -4,9 +4,11 @@ A text is read as its lower-cased words with one space between them and one end
 eight binary decisions, and each decision has a Krichevsky-Trofimov estimate in every context from none up
 to the last five bytes. Working up from the deepest contexts, the tree weighs at each node how well
 stopping there explains the whole training text against going deeper; a prediction mixes all depths by
-these weights. The counts cover every training text. A context has a node of its own if it holds more than one
-in `CONTEXTS` of the training bytes, which bounds the tree at any size of the corpus; under each node, all
-rarer contexts share one. Where training saw nothing, the next shorter context predicts.
+these weights. The counts cover every training text, and every context seen there has a node of its own.
+Where training saw nothing, the next shorter context predicts.
+
+All contexts that end in the same two bytes form a branch of the tree, which one task can work out; only what is above the
+branches is put together in one place. Chances in frequent contexts are sent to all workers, and texts are joined with those in the others.
 
 For comparison, each text also gets the score of a unigram word model. Null texts are empty; an empty text
 is one end sign. Repeated rows and null ids keep rows of their own.
@@ -15,12 +17,11 @@ is one end sign. Repeated rows and null ids keep rows of their own.
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +29,12 @@ from cratedig.llm import text_arrays as T
 from cratedig.workspace import new_run_dir, shared_dir
 
 DEPTH = 5
-#: Fewer contexts than this have a node of their own at each depth.
+#: Contexts that hold over one such share of all bytes are sent to all workers: there are fewer than this many.
 CONTEXTS = 1_000_000
+#: Contexts of so many bytes are the first of their branch.
+BRANCH = 2
 _STEP = 1 << 18
 _END = 0xFF
-#: Stands for all rarer bytes at the far end of a context; UTF-8 has no such byte.
-_OTHERS = 0xFE
 #: Words over one such share of all training words are broadcast: there are fewer than this many.
 FREQUENT = 2_000_000
 #: Stands for the end sign among hashed words.
@@ -88,83 +89,60 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
+def _levels(grams: np.ndarray, n: np.ndarray, first: int, last: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each depth, the grams of that many bytes and one more, and their counts."""
+    levels = [(grams, n)]
+    for depth in range(last, first - 1, -1):
+        levels.append(_sums(levels[-1][0] & np.uint64((1 << 8 * (depth + 1)) - 1), levels[-1][1]))
+    return levels[:0:-1]
+
+
 class ContextTree:
     """Nodes by depth and bit: their keys, the log odds of a one, which keep the smallest chances apart from none, and the weight of stopping there."""
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        """`counts` has, for each depth, the grams of that many bytes and one more in frequent contexts, and their counts."""
-        levels = [_sums(*counts[0])]
-        for depth in range(1, DEPTH + 1):
-            (parents, n), (keys, own) = _sums(*counts[depth - 1]), counts[depth]
-            at, _ = _find(parents, keys & np.uint64((1 << 8 * depth) - 1))
-            rest = n - np.bincount(at, own, len(n)).astype(np.int64) if len(n) else n
-            others = parents[rest > 0] | np.uint64(_OTHERS << 8 * depth)
-            levels.append(_sums(np.concatenate([keys, others]), np.concatenate([own, rest[rest > 0]])))
-        self.nodes = [[self._empty()] * 8 for _ in levels]
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], above: ContextTree | None = None, below: list[tuple[np.ndarray, np.ndarray]] | None = None):
+        """`counts` has, for each depth, the grams of that many bytes and one more, and their counts.
+
+        A branch goes on from the depths of the tree `above`. `below` has, for each bit, nodes under the deepest counts, and the
+        log probability of all that was seen there. The like for the first depth here is left in `weighted`.
+        """
+        self.nodes = [*(above.nodes if above else []), *([None] * 8 for _ in counts)]
+        self.weighted = []
         for bit in range(8):
-            below = None
-            for depth in range(DEPTH, -1, -1):
-                keys, n = levels[depth]
+            under = below[bit] if below else None
+            for depth in range(len(self.nodes) - 1, len(self.nodes) - 1 - len(counts), -1):
+                keys, n = counts[depth - len(self.nodes)]
                 one = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
                 nodes, total = _sums(keys >> np.uint64(8 - bit), np.stack([n * ~one, n * one], 1))
                 zeros, ones = total.reshape(-1, 2).astype(np.float64).T
                 # Log probability of all that was seen here, by this context alone and by those below it.
                 own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
                 stop = np.ones(len(nodes))
-                if below is not None:
-                    parents, weighted = _sums(below[0] & np.uint64((1 << 8 * depth + bit) - 1), below[1])
+                if under is not None:
+                    parents, weighted = _sums(under[0] & np.uint64((1 << 8 * depth + bit) - 1), under[1])
                     at, inner = _find(parents, nodes)
                     deeper = weighted[at[inner]]
                     both = np.logaddexp(own[inner], deeper)
                     stop[inner] = np.exp(own[inner] - both)
                     own[inner] = both - math.log(2)
-                below = nodes, own
+                under = nodes, own
                 self.nodes[depth][bit] = nodes, np.log((ones + 0.5) / (zeros + 0.5)).astype(np.float32), stop.astype(np.float32)
-        # Bytes that training saw in a context that goes no deeper are mixed once, here.
-        ends = [keys[keys >> np.uint64(8 * depth) == _OTHERS] for depth, (keys, _) in enumerate(levels) if 0 < depth < DEPTH]
-        self.seen = np.sort(np.concatenate([levels[DEPTH][0], *ends]))
-        self.logs = np.concatenate([np.zeros(0), *(self._mix(self.seen[i : i + _STEP]) for i in range(0, len(self.seen), _STEP))]).astype(np.float32)
-
-    def __getstate__(self) -> bytes:
-        """Compressed, as every worker is sent the whole tree."""
-        return zstandard.compress(pickle.dumps(vars(self), 5))
-
-    def __setstate__(self, state: bytes) -> None:
-        vars(self).update(pickle.loads(zstandard.decompress(state)))
-
-    @staticmethod
-    def _empty() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return np.zeros(0, np.uint64), np.zeros(0, np.float32), np.zeros(0, np.float32)
+            self.weighted.append(under)
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each gram after the bytes before it."""
-        at, done = _find(self.seen, grams)
-        for depth in range(DEPTH, 0, -1):
-            open_ = np.flatnonzero(~done)
-            context = (grams[open_] & np.uint64((1 << 8 * (depth + 1)) - 1)) >> np.uint64(8)
-            rare = open_[~_find(self.nodes[depth][0][0], context)[1]]
-            at[rare], done[rare] = _find(self.seen, grams[rare] & np.uint64((1 << 8 * depth) - 1) | np.uint64(_OTHERS << 8 * depth))
-        out = np.empty(len(grams))
-        out[done] = self.logs[at[done]]
-        out[~done] = self._mix(grams[~done])
-        return out
+        return np.concatenate([np.zeros(0), *(self._mix(grams[i : i + _STEP]) for i in range(0, len(grams), _STEP))])
 
     def _mix(self, grams: np.ndarray) -> np.ndarray:
-        """The same, worked out over all depths and bits."""
         out = np.zeros(len(grams))
         for bit in range(8):
             # The chance of the bit that is there, be it zero or one.
             sign = np.where(grams >> np.uint64(7 - bit) & np.uint64(1), -1.0, 1.0)
             mixed, left, estimate = np.zeros(len(grams)), np.ones(len(grams)), np.full(len(grams), 0.5)
             open_ = np.arange(len(grams))
-            for depth in range(DEPTH + 1):
-                keys, odds, stops = self.nodes[depth][bit]
-                wanted = (grams[open_] & np.uint64((1 << 8 * (depth + 1)) - 1)) >> np.uint64(8 - bit)
-                at, here = _find(keys, wanted)
-                if depth:
-                    oldest = 8 * depth - 8 + bit
-                    miss = np.flatnonzero(~here)
-                    at[miss], here[miss] = _find(keys, wanted[miss] & np.uint64((1 << oldest) - 1) | np.uint64(_OTHERS << oldest))
+            for depth, nodes in enumerate(self.nodes):
+                keys, odds, stops = nodes[bit]
+                at, here = _find(keys, (grams[open_] & np.uint64((1 << 8 * (depth + 1)) - 1)) >> np.uint64(8 - bit))
                 # Nothing seen here: the shorter context takes all the weight that is left.
                 mixed[open_[~here]] += left[open_[~here]] * estimate[open_[~here]]
                 open_, at = open_[here], at[here]
@@ -201,18 +179,74 @@ def _written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def fit(texts: DataFrame) -> ContextTree:
+def _nothing(depths: int) -> ContextTree:
+    """A tree of so many depths that has seen nothing."""
+    return ContextTree([(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * depths)
+
+
+def _branches(grams: DataFrame) -> DataFrame:
+    """Grams dealt so that each branch of the tree is in one task."""
+    return grams.repartition(F.shiftright("key", 8).bitwiseAND((1 << 8 * BRANCH) - 1))
+
+
+def _columns(batches: Iterator[pa.RecordBatch], schema: list[str]) -> list[np.ndarray]:
+    """The columns of all batches, of which there may be none."""
+    found = list(batches)
+    return [np.concatenate([np.zeros(0, np.int64), *(b.column(c).to_numpy() for b in found)]) for c in schema]
+
+
+@dataclass
+class Model:
+    """The tree of a corpus: the `grams` (key, n) of all its texts, and what is `above` the branches."""
+
+    grams: DataFrame
+    above: ContextTree
+
+    def chances(self, others: DataFrame) -> DataFrame:
+        """(key, log10, frequent) of the model's grams and of `others` (key, n), counted in texts not learned from.
+
+        `frequent` tells whether the context holds over one in `CONTEXTS` of all bytes, learned from or not.
+        """
+        rows = self.grams.withColumn("learned", F.col("n")).unionByName(others.withColumn("learned", F.lit(0).cast("long")))
+        above, least = self.above, (rows.agg(F.sum("n")).first()[0] or 0) // CONTEXTS
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            key, n, learned = _columns(batches, ["key", "n", "learned"])
+            grams, both = _sums(key.view(np.uint64), np.stack([n, learned], 1))
+            n, learned = both.reshape(-1, 2).T
+            seen = learned > 0
+            tree = ContextTree(_levels(grams[seen], learned[seen], BRANCH, DEPTH), above)
+            contexts, total = _sums(grams >> np.uint64(8), n)
+            frequent = total[_find(contexts, grams >> np.uint64(8))[0]] > least if len(grams) else seen
+            for i in range(0, len(grams), _STEP):
+                part = slice(i, i + _STEP)
+                yield pa.RecordBatch.from_arrays([pa.array(grams[part].view(np.int64)), pa.array(tree.log10(grams[part])), pa.array(frequent[part])], names=["key", "log10", "frequent"])
+
+        return _branches(rows).mapInArrow(run, "key long, log10 double, frequent boolean")
+
+    def log10(self, grams: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each of a few grams after the bytes before it."""
+        branch = F.shiftright("key", 8).bitwiseAND((1 << 8 * BRANCH) - 1)
+        wanted = np.unique(grams >> np.uint64(8) & np.uint64((1 << 8 * BRANCH) - 1))
+        key, n = _columns(self.grams.where(branch.isin(wanted.tolist())).toArrow().to_batches(), ["key", "n"])
+        return ContextTree(_levels(key.view(np.uint64), n, BRANCH, DEPTH), self.above).log10(grams)
+
+
+def fit(texts: DataFrame) -> Model:
     """The tree of a one-column DataFrame of training texts."""
     grams = _written(_count(texts, lambda words: _grams(words)[0]))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    depths = F.explode(F.sequence(F.lit(0), F.lit(DEPTH - 1))).alias("depth")
-    bits = F.expr("shiftleft(1L, 8 * (depth + 1)) - 1")
-    cells = grams.select("key", "n", depths).groupBy("depth", F.col("key").bitwiseAND(bits).alias("key")).agg(F.sum("n").alias("n"))
-    cells = _written(cells.unionByName(grams.select(F.lit(DEPTH).alias("depth"), "key", "n"))).withColumn("context", F.shiftright("key", 8))
-    frequent = cells.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") > total // CONTEXTS)
-    found = cells.join(frequent, ["depth", "context"], "left_semi").select("depth", "key", "n").toArrow()
-    depth, key, n = (found[c].to_numpy() for c in found.column_names)
-    return ContextTree([(key[depth == d].view(np.uint64), n[depth == d]) for d in range(DEPTH + 1)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, n = _columns(batches, ["key", "n"])
+        for bit, (nodes, weighted) in enumerate(ContextTree(_levels(key.view(np.uint64), n, BRANCH, DEPTH), _nothing(BRANCH)).weighted):
+            nodes, weighted = _sums(nodes & np.uint64((1 << 8 * (BRANCH - 1) + bit) - 1), weighted)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes), bit)), pa.array(nodes.view(np.int64)), pa.array(weighted)], names=["bit", "node", "weighted"])
+
+    # A few ten thousand rows at most, whatever the corpus.
+    bit, node, weighted = (c.to_numpy() for c in _branches(grams).mapInArrow(run, "bit long, node long, weighted double").groupBy("bit", "node").agg(F.sum("weighted")).toArrow().columns)
+    key, n = _columns(grams.groupBy(F.col("key").bitwiseAND((1 << 8 * BRANCH) - 1).alias("key")).agg(F.sum("n").alias("n")).toArrow().to_batches(), ["key", "n"])
+    below = [(node[bit == b].view(np.uint64), weighted[bit == b]) for b in range(8)]
+    return Model(grams, ContextTree(_levels(key.view(np.uint64), n, 0, BRANCH - 1), below=below))
 
 
 def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -221,7 +255,9 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
     shared_dir(spark)
     docs = docs.select(F.col(f"`{id_column}`").alias("id"), F.coalesce(train, F.lit(False)).alias("trained"), F.col(f"`{text}`").alias("text"))
     learned = docs.where("trained").select("text")
-    tree = spark.sparkContext.broadcast(fit(learned))
+    chances = _written(fit(learned).chances(_count(docs.where("not trained").select("text"), lambda w: _grams(w)[0])))
+    often = chances.where("frequent").select("key", "log10").toArrow().sort_by("key")
+    tree = spark.sparkContext.broadcast((often["key"].to_numpy().view(np.uint64), often["log10"].to_numpy().astype(np.float32)))
 
     words = _written(_count(learned, lambda w: np.append(_word_hashes(w), np.full(len(w.first) - 1, _END_WORD))))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -236,9 +272,13 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
             grams, starts = _grams(found)
             order = np.argsort(grams)
             new = np.append(True, grams[order[1:]] != grams[order[:-1]])
-            logs_of_bytes = np.empty(len(grams))
-            logs_of_bytes[order] = tree.value.log10(grams[order[new]])[np.cumsum(new) - 1]
+            at, sent = _find(tree.value[0], grams[order[new]])
+            found_logs = np.zeros(len(at))
+            found_logs[sent] = tree.value[1][at[sent]]
+            logs_of_bytes, left = np.empty(len(grams)), np.empty(len(grams), bool)
+            logs_of_bytes[order], left[order] = (values[np.cumsum(new) - 1] for values in (found_logs, ~sent))
             score = np.add.reduceat(logs_of_bytes, starts[:-1])
+            rare_grams = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(left))[starts].astype(np.int32)), pa.array(grams[left].view(np.int64)))
             n = np.diff(found.first)
             hashes = _word_hashes(found)
             at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1) if len(keys) else np.zeros(len(hashes), int)
@@ -248,20 +288,24 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
             base += logs[end[0]] if len(end) else -scale
             rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(T.per_text(~here, found.first))]).astype(np.int32)), pa.array(hashes[~here]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n + 1), pa.array(T.per_text(here, found.first) + len(end)), pa.array(base), pa.array(score), rare],
-                names=["id", "trained", "n_tokens", "n_known", "base_score", "score", "rare"],
+                [batch.column(0), batch.column(1), pa.array(n + 1), pa.array(T.per_text(here, found.first) + len(end)), pa.array(base), pa.array(score), rare, rare_grams],
+                names=["id", "trained", "n_tokens", "n_known", "base_score", "score", "rare", "rare_grams"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    scored = docs.mapInArrow(run, f"id {kind}, trained boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+    scored = docs.mapInArrow(run, f"id {kind}, trained boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>, rare_grams array<long>")
     scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     # Words that are left are rare in training, so no key of this join is large there.
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1) - scale).alias("more"), F.count("n").alias("found"))
+    # The same goes for bytes in contexts that are left.
+    rest = scored.select("row", F.explode("rare_grams").alias("key")).join(chances.where("not frequent"), "key")
+    rest = rest.groupBy("row").agg(F.sum("log10").alias("rest"))
     none = F.lit(0)
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(rest, "row", "left").select(
         "id", "trained", "n_tokens", (F.col("n_known") + F.coalesce("found", none)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more", none)).alias("base_score"), "score",
+        (F.col("base_score") + F.coalesce("more", none)).alias("base_score"),
+        (F.col("score") + F.coalesce("rest", none)).alias("score"),
     )
 
 

@@ -105,3 +105,15 @@ def test_bit_that_very_many_observations_lack():
     counts = [(np.array([int.from_bytes(b"a" * (depth + 1))], np.uint64), np.array([n])) for depth in range(C.DEPTH + 1)]
     found = C.ContextTree(counts).log10(np.array([int.from_bytes(b"aaaaa" + bytes([x])) for x in (0x61, 0xE1)], np.uint64))
     assert abs(found[0]) < 1e-6 and -12 < found[1] < -8
+
+
+def test_rare_contexts_count_in_full(spark, monkeypatch):
+    """Scores are the same whether the chances of a context are sent to all workers or joined."""
+    docs = spark.createDataFrame([(i, t, i < len(TRAIN)) for i, t in enumerate(TRAIN + TEST)], "doc_id long, text string, learn boolean")
+
+    def scores():
+        return [r.score for r in C.score_texts(docs, F.col("learn")).orderBy("id").collect()]
+
+    expected = scores()
+    monkeypatch.setattr(C, "CONTEXTS", 10)
+    assert scores() == pytest.approx(expected, rel=1e-5)
